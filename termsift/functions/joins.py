@@ -1,0 +1,35 @@
+"""Join helpers that broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast when a caller asks for it.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a side that is expected to be small.
+
+    The small side is counted first; it is broadcast only when it holds at
+    most ``max_rows`` rows.  Beyond that the join is left to the planner
+    (sort-merge, with adaptive execution free to pick a broadcast or split
+    skewed partitions at run time).
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
+def bounded_values(df: DataFrame, column: str, max_rows: int) -> list:
+    """Collect one column of a table known to be small, failing loudly if it is not.
+
+    Used only for model state that MLlib keeps on the driver by design
+    (vocabularies, label lists, stop-word lists).
+    """
+    rows = df.select(column).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{column}: more than {max_rows} values; refusing to collect to the driver")
+    return [r[0] for r in rows]
