@@ -17,6 +17,7 @@ from termsift.operators import tokens as TK
 from termsift.plans.term_workflow import run_term_workflow
 from termsift.session import run_dir
 from termsift.sources import corpus as C
+from termsift.sources import feed as FD
 from termsift.sources import tables
 from termsift.sources.stopwords import stopword_table as _stopword_table
 
@@ -205,3 +206,55 @@ def product_discriminative_terms(spark: SparkSession, tables_dir: str) -> DataFr
             .select("review_id", "product_id", "review_text"))
     return T.discriminative_terms(docs, _stopwords(spark, tables_dir), 10, "product_id")
 
+
+
+# ---------------------------------------------------------------- feed
+
+def _feed_store(spark: SparkSession, tables_dir: str):
+    import hashlib
+    import os
+
+    from termsift.plans.feed_pipeline import FeedStore
+    from termsift.session import checkpoint_root
+
+    root = checkpoint_root(spark)
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return FeedStore(spark, os.path.join(root.removeprefix("file:"), "feed", tag))
+
+
+def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed feed rows for every non-blank line, unparseable lines flagged."""
+    return FD.feed_scan(tables.review_lines(spark, tables_dir))
+
+
+def validate_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every feed line; accepted and quarantined lines are written as tables."""
+    from termsift.plans.feed_pipeline import FeedStore
+
+    store = FeedStore(spark, run_dir(spark, "validate_review_feed"))
+    lines = tables.review_lines(spark, tables_dir)
+    validated = FD.validate_feed(lines).select(
+        "file_name", "line_no", "landed_at", "line", "status", *FD.FIELD_COLUMNS)
+    staged_dir = store.batch_dir("validated", 0)
+    validated.write.mode("overwrite").parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
+    FD.accepted_rows(staged).write.mode("overwrite").parquet(store.batch_dir("accepted", 0))
+    FD.quarantine_rows(staged).write.mode("overwrite").parquet(store.batch_dir("quarantine", 0))
+    return staged.select("file_name", "line_no", "status")
+
+
+def assign_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense ids for every feed line in delivery order."""
+    return FD.assign_doc_ids(tables.review_lines(spark, tables_dir))
+
+
+def parse_feed_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and text of every feed line; any bad line fails the job."""
+    return FD.parse_feed_strict(tables.review_lines(spark, tables_dir))
+
+
+def feed_upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed's valid lines into the persistent keyed review table; latest delivery wins."""
+    from termsift.plans.feed_pipeline import upsert_lines
+
+    return upsert_lines(_feed_store(spark, tables_dir), tables.review_lines(spark, tables_dir))

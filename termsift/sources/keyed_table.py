@@ -1,0 +1,117 @@
+"""A keyed review table kept current by upserts, stored as versioned Parquet.
+
+Layout::
+
+    <root>/v=000000007/bucket=<b>/part-*.parquet    (plus _SUCCESS per version)
+
+Rows are spread over ``num_buckets`` hash buckets of the key.  An upsert
+reads only the buckets its updates touch (as of the version before it),
+picks the latest delivery per key, and writes those buckets as a new version.
+The table as of version ``n`` takes each bucket from the newest committed
+version ``<= n`` that wrote it.  So an upsert costs the touched buckets, not
+the whole table, and rewriting the same version (a replayed stream batch)
+gives the same result, which makes upserts idempotent.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termsift.sources.feed import DELIVERY_ORDER, latest_per_key
+
+_VERSION = re.compile(r"^v=(\d+)$")
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+
+
+class _Fs:
+    """Directory listing through Hadoop's FileSystem, so any cluster store works."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._root = self._path(root)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(self, path: str | None = None) -> list[str]:
+        p = self._root if path is None else self._path(path)
+        if not self._fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
+
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._path(path)))
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key=("reviewer_id", "product_id"),
+                 order=tuple(DELIVERY_ORDER), num_buckets: int = 64):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.key, self.order, self.num_buckets = list(key), list(order), num_buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.num_buckets)).cast("int")
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.root}/v={version:09d}"
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        fs = _Fs(self.spark, self.root)
+        found = []
+        for name in fs.children():
+            m = _VERSION.match(name)
+            if m and fs.exists(f"{self.root}/{name}/_SUCCESS"):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def _bucket_paths(self, as_of: int | None, buckets: set[int] | None = None) -> list[str]:
+        fs = _Fs(self.spark, self.root)
+        newest: dict[int, int] = {}
+        for v in self.versions():
+            if as_of is not None and v > as_of:
+                continue
+            for name in fs.children(self._version_dir(v)):
+                m = _BUCKET.match(name)
+                if m:
+                    newest[int(m.group(1))] = v
+        return [f"{self._version_dir(v)}/bucket={b}" for b, v in sorted(newest.items())
+                if buckets is None or b in buckets]
+
+    def read(self, as_of: int | None = None, schema=None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The table as of a version (default: the newest); None when nothing is committed."""
+        paths = self._bucket_paths(as_of, buckets)
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths).drop("bucket")
+
+    def upsert(self, updates: DataFrame, version: int | None = None) -> int:
+        """Merge ``updates`` (rows with the table's columns) and commit them as ``version``.
+
+        The default version is one past the newest.  Writing an existing
+        version again replaces it with the same content.
+        """
+        committed = self.versions()
+        if version is None:
+            version = (committed[-1] + 1) if committed else 1
+        updates = updates.withColumn("bucket", self._bucket())
+        touched = {r[0] for r in updates.select("bucket").distinct().collect()}
+        base = self.read(as_of=version - 1, schema=None, buckets=touched)
+        merged = updates if base is None else base.withColumn("bucket", self._bucket()).unionByName(updates)
+        winners = latest_per_key(merged.drop("bucket"), self.key, self.order).withColumn("bucket", self._bucket())
+        (winners.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(self._version_dir(version)))
+        return version
+
+    def previous_winners(self, updates: DataFrame, version: int) -> DataFrame | None:
+        """Rows the table held, before ``version``, for the keys in ``updates``."""
+        touched_keys = updates.select(*self.key).distinct()
+        base = self.read(as_of=version - 1)
+        if base is None:
+            return None
+        return base.join(touched_keys, self.key, "left_semi")
