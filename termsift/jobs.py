@@ -258,3 +258,269 @@ def feed_upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     from termsift.plans.feed_pipeline import upsert_lines
 
     return upsert_lines(_feed_store(spark, tables_dir), tables.review_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- features (fitted on all classifier documents)
+
+def _feature_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_docs(spark, tables_dir)
+
+
+def _vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from termsift.operators import features as FE
+
+    return FE.vocabulary(_feature_docs(spark, tables_dir), "delimited", _stopwords(spark, tables_dir))
+
+
+def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories numbered by descending frequency."""
+    from termsift.operators import features as FE
+
+    return FE.label_index(_model_docs(spark, tables_dir))
+
+
+def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5,000 most frequent delimited tokens in at least 5 documents."""
+    return _vocab(spark, tables_dir)
+
+
+def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverse document frequency of each vocabulary term."""
+    from termsift.operators import features as FE
+
+    return FE.idf_weights(_vocab(spark, tables_dir), _feature_docs(spark, tables_dir))
+
+
+def term_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary term counts per review, long form."""
+    from termsift.operators import features as FE
+
+    return FE.term_count_rows(_feature_docs(spark, tables_dir), _vocab(spark, tables_dir), "delimited")
+
+
+def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF values per review and term, long form."""
+    from termsift.operators import features as FE
+
+    docs, vocab = _feature_docs(spark, tables_dir), _vocab(spark, tables_dir)
+    return FE.tfidf_rows(FE.term_count_rows(docs, vocab, "delimited"), FE.idf_weights(vocab, docs))
+
+
+def _all_doc_features(spark: SparkSession, tables_dir: str):
+    from termsift.operators import classify as CL
+
+    spec = CL.FeatureSpec(preset="delimited", stopwords=_stopwords(spark, tables_dir), num_features=2000)
+    return CL.fit_features(_feature_docs(spark, tables_dir), spec, (2000, 500))
+
+
+def feature_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square test of each vocabulary feature against the category."""
+    return _all_doc_features(spark, tables_dir).tests
+
+
+def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 features with the smallest p-values and their slots."""
+    from termsift.operators import features as FE
+
+    return FE.select_features(feature_chi_square(spark, tables_dir), 2000)
+
+
+def selected_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected terms for both feature budgets, 2,000 and 500."""
+    from termsift.operators import features as FE
+
+    tests = feature_chi_square(spark, tables_dir)
+    return (FE.select_features(tests, 2000).select(F.lit(2000).alias("n_features"), "term_index", "term")
+            .unionByName(FE.select_features(tests, 500).select(F.lit(500).alias("n_features"), "term_index", "term")))
+
+
+def l2_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected TF-IDF values of each review scaled to unit length."""
+    from termsift.operators import features as FE
+
+    kept = FE.select_features(feature_chi_square(spark, tables_dir), 2000).select("term_index")
+    values = tfidf_vectors(spark, tables_dir).join(F.broadcast(kept), "term_index", "left_semi")
+    return FE.l2_normalize_rows(values)
+
+
+# ---------------------------------------------------------------- fixed classifier
+
+def _classifier_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from termsift.plans.classifier_workflows import model_documents
+
+    return model_documents(tables.reviews(spark, tables_dir))
+
+
+def _fixed_model(spark: SparkSession, tables_dir: str):
+    from termsift.plans import classifier_workflows as W
+    from termsift.session import artifact_dir, input_fingerprint
+
+    docs = _classifier_docs(spark, tables_dir)
+    path = artifact_dir(spark, "fixed_svm", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
+    return W.load_or_fit(spark, path, lambda: W.fit_fixed(docs)), docs
+
+
+def fixed_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed one-vs-rest SVM: validation and test weighted F1 and its settings; the report is written."""
+    import os
+
+    from termsift.plans import classifier_workflows as W
+    from termsift.plans.reports import write_lines
+
+    model, docs = _fixed_model(spark, tables_dir)
+    out = run_dir(spark, "fixed_classifier")
+    W.fixed_metrics(model, docs).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
+    metrics = spark.read.parquet(os.path.join(out, "metrics"))
+    write_lines(W.fixed_report_lines(metrics), os.path.join(out, "report"))
+    return metrics
+
+
+def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed model's category for every distinct classifier review."""
+    from termsift.plans.classifier_workflows import score
+
+    model, docs = _fixed_model(spark, tables_dir)
+    return score(model, docs.dropDuplicates(["review_id"]))
+
+
+def _fixed_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from termsift.operators import metrics as M
+    from termsift.plans.classifier_workflows import score
+
+    model, docs = _fixed_model(spark, tables_dir)
+    return M.confusion_counts(score(model, docs))
+
+
+def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support-weighted F1 of the fixed model on each split."""
+    from termsift.operators import metrics as M
+
+    return M.weighted_f1(_fixed_confusion(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True against predicted categories on the test split."""
+    conf = _fixed_confusion(spark, tables_dir)
+    return conf.where(F.col("split") == "test").select("category", "predicted_category", "n")
+
+
+def per_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per category on validation and test."""
+    from termsift.operators import metrics as M
+
+    conf = _fixed_confusion(spark, tables_dir).where(F.col("split").isin("validation", "test"))
+    return M.per_category(conf).select("split", "category", "support", "precision", "recall", "f1")
+
+
+def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of correctly classified reviews on validation and test."""
+    from termsift.operators import metrics as M
+
+    conf = _fixed_confusion(spark, tables_dir).where(F.col("split").isin("validation", "test"))
+    return M.accuracy(conf)
+
+
+def logistic_regression_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed workflow's features with a multinomial logistic regression: F1 and accuracy."""
+    from termsift.operators import classify as CL
+    from termsift.operators import metrics as M
+    from termsift.plans import classifier_workflows as W
+    from termsift.session import artifact_dir, input_fingerprint
+
+    docs = _classifier_docs(spark, tables_dir)
+    path = artifact_dir(spark, "fixed_logistic", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
+    model = W.load_or_fit(spark, path, lambda: W.fit_fixed(docs, classifier=CL.logistic_regression(0.01, 100)))
+    conf = M.confusion_counts(W.score(model, docs.where(F.col("split").isin("validation", "test"))))
+    f1 = M.weighted_f1(conf).select("split", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
+    acc = M.accuracy(conf).select("split", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
+    return f1.unionByName(acc)
+
+
+def batch_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories the fixed model gives every parseable feed line with text, labelled or not."""
+    model, _ = _fixed_model(spark, tables_dir)
+    parsed = FD.parse_lines(tables.review_lines(spark, tables_dir))
+    rows = parsed.where(~F.col("blank") & ~F.col("malformed") & F.col("review_text").isNotNull())
+    return model.transform(rows.select("file_name", "line_no", "review_text")).select(
+        "file_name", "line_no", "predicted_category")
+
+
+# ---------------------------------------------------------------- tuned classifier
+
+def _tuning(spark: SparkSession, tables_dir: str):
+    from termsift.plans import classifier_workflows as W
+    from termsift.session import artifact_dir, input_fingerprint
+
+    docs = _classifier_docs(spark, tables_dir)
+    stop = _stopwords(spark, tables_dir)
+    fp = input_fingerprint(spark, tables.table_path(tables_dir, "reviews"),
+                           tables.table_path(tables_dir, "stopword_lines"))
+    return W.load_or_tune(spark, artifact_dir(spark, "tuned_svm", fp), lambda: W.tune(docs, stop))
+
+
+def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean 5-fold F1 of each of the 12 grid settings (2,000 features)."""
+    from termsift.plans.classifier_workflows import cv_table
+
+    return cv_table(_tuning(spark, tables_dir), 2000)
+
+
+def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best grid setting, read back from the model refitted on the whole training split."""
+    from termsift.plans.classifier_workflows import best_setting
+
+    return best_setting(_tuning(spark, tables_dir), 2000)
+
+
+def compare_feature_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated, validation and test F1 for 2,000 and 500 features, each tuned on its own."""
+    from termsift.plans.classifier_workflows import budget_comparison
+
+    return budget_comparison(_tuning(spark, tables_dir))
+
+
+def tuned_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned workflow's metrics; its report and the selected terms are written too."""
+    import os
+
+    from termsift.plans.classifier_workflows import tuned_report_lines
+    from termsift.plans.reports import write_lines
+
+    result = _tuning(spark, tables_dir)
+    out = run_dir(spark, "tuned_classifier")
+    write_lines(tuned_report_lines(result), os.path.join(out, "report"))
+    write_lines(result.selected.select(F.col("term_index").alias("line_no"), F.col("term").alias("line")),
+                os.path.join(out, "selected_terms"))
+    return result.final
+
+
+def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned workflow's plain-text report (also written as a file)."""
+    import os
+
+    from termsift.plans.classifier_workflows import tuned_report_lines
+    from termsift.plans.reports import write_lines
+
+    lines = tuned_report_lines(_tuning(spark, tables_dir))
+    write_lines(lines, os.path.join(run_dir(spark, "metrics_report"), "report"))
+    return lines
+
+
+def selected_terms_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 terms selected on the training split, in vocabulary order (also written as a file)."""
+    import os
+
+    from termsift.operators import classify as CL
+    from termsift.plans import classifier_workflows as W
+    from termsift.plans.reports import write_lines
+
+    docs = _classifier_docs(spark, tables_dir)
+    train = docs.where(F.col("split") == "train")
+    spec = CL.FeatureSpec(preset="delimited", stopwords=_stopwords(spark, tables_dir), num_features=2000)
+    fitted = CL.fit_features(train, spec, (2000,))
+    out = run_dir(spark, "selected_terms_export")
+    W.selected_terms_of(fitted, 2000).write.mode("overwrite").parquet(os.path.join(out, "selected"))
+    selected = spark.read.parquet(os.path.join(out, "selected"))
+    write_lines(selected.select(F.col("term_index").alias("line_no"), F.col("term").alias("line")),
+                os.path.join(out, "selected_terms"))
+    return selected

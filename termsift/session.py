@@ -38,3 +38,51 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of input files' paths, sizes and modification times.
+
+    Lets a job reuse an artifact (a fitted model, tuning results) made from
+    exactly the same inputs, and refit when any input changes.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        summary = fs.getContentSummary(path)
+        h.update(f"{fs.makeQualified(path).toString()}|{summary.getLength()}|{status.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def artifact_dir(spark: SparkSession, kind: str, fingerprint: str) -> str:
+    """Stable folder below the checkpoint root for an artifact of given inputs."""
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return os.path.join(root, "artifacts", kind, fingerprint)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist), on any Hadoop file system."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def has_success(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    p, fs = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
