@@ -352,12 +352,9 @@ def _classifier_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fixed_model(spark: SparkSession, tables_dir: str):
-    from termsift.plans import classifier_workflows as W
-    from termsift.session import artifact_dir, input_fingerprint
+    from termsift.plans.classifier_workflows import fixed_model
 
-    docs = _classifier_docs(spark, tables_dir)
-    path = artifact_dir(spark, "fixed_svm", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
-    return W.load_or_fit(spark, path, lambda: W.fit_fixed(docs)), docs
+    return fixed_model(spark, tables_dir), _classifier_docs(spark, tables_dir)
 
 
 def fixed_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

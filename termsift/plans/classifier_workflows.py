@@ -75,6 +75,17 @@ def load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
     return model
 
 
+def fixed_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The fixed workflow's model for the corpus in ``tables_dir``, fitted once per input and reused."""
+    from termsift.session import artifact_dir, input_fingerprint
+    from termsift.sources import tables
+
+    reviews_path = tables.table_path(tables_dir, "reviews")
+    docs = model_documents(tables.reviews(spark, tables_dir))
+    path = artifact_dir(spark, "fixed_svm", input_fingerprint(spark, reviews_path))
+    return load_or_fit(spark, path, lambda: fit_fixed(docs))
+
+
 def classifier_params(model: PipelineModel) -> dict:
     """Settings read back from a fitted model's classifier stage."""
     fitted = model.stages[-2]
