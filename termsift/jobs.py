@@ -521,3 +521,61 @@ def selected_terms_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_lines(selected.select(F.col("term_index").alias("line_no"), F.col("term").alias("line")),
                 os.path.join(out, "selected_terms"))
     return selected
+
+
+# ---------------------------------------------------------------- profiles and summaries
+
+def review_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review length in terms per category."""
+    from termsift.operators import profile as P
+
+    return P.review_token_stats(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def tokenizer_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tokens per category under each tokenizer."""
+    from termsift.operators import profile as P
+
+    return P.tokenizer_vocabulary_sizes(_model_docs(spark, tables_dir))
+
+
+def stopword_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each stop word occurs in review text."""
+    from termsift.operators import profile as P
+
+    return P.stopword_coverage(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def category_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each term per category."""
+    from termsift.operators import profile as P
+
+    return P.category_term_frequency(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def tfidf_top_terms_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's five most characteristic terms by TF-IDF."""
+    from termsift.operators import profile as P
+
+    return P.tfidf_top_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir), 5)
+
+
+def approx_distinct_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct terms per category, estimated with HyperLogLog."""
+    from termsift.operators import sketches as S
+
+    return S.approx_distinct_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def approx_top_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms found in at least about 1% of a category's documents."""
+    from termsift.operators import sketches as S
+
+    return S.widespread_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of review length per category."""
+    from termsift.operators import sketches as S
+
+    return S.length_quantiles(_term_docs(spark, tables_dir))

@@ -35,25 +35,30 @@ FROM ({TOKENIZE_TERMS_SQL}), sw"""
 
 DOCUMENT_TERMS_SQL = f"""SELECT review_id, list_sort(list_distinct(tokens)) AS terms FROM ({REMOVE_STOPWORDS_SQL})"""
 
-# Postings: one row per document row (repeats numbered apart) and distinct term.
-_POSTINGS = f"""WITH d AS (SELECT row_number() OVER () AS rid, * FROM ({TERM_DOCS})),
+def _postings_sql(docs: str, class_col: str, k: int) -> str:
+    """CTEs of the presence chi-square workflow for documents ``docs`` classed by ``class_col``."""
+    return f"""WITH d AS (SELECT row_number() OVER () AS rid, * FROM ({docs})),
 stop AS ({STOPWORD_TABLE_SQL}),
-p AS (SELECT DISTINCT rid, review_id, category, term
-      FROM (SELECT rid, review_id, category,
+p AS (SELECT DISTINCT rid, review_id, {class_col}, term
+      FROM (SELECT rid, review_id, {class_col},
                    unnest(regexp_split_to_array({LOWER_TEXT}, '{TERMS_PATTERN}')) AS term FROM d)
       WHERE length(term) >= 2 AND term NOT IN (SELECT word FROM stop)),
-nk AS (SELECT category, count(*) AS n_k FROM d GROUP BY category),
-a AS (SELECT category, term, count(*) AS a FROM p GROUP BY category, term),
+nk AS (SELECT {class_col}, count(*) AS n_k FROM d GROUP BY {class_col}),
+a AS (SELECT {class_col}, term, count(*) AS a FROM p GROUP BY {class_col}, term),
 nt AS (SELECT term, sum(a) AS n_t FROM a GROUP BY term),
-cells AS (SELECT a.category, a.term, a.a, nt.n_t, nk.n_k, (SELECT count(*) FROM d) AS n
-          FROM a JOIN nt USING (term) JOIN nk USING (category)),
-scores AS (SELECT category, term,
+cells AS (SELECT a.{class_col}, a.term, a.a, nt.n_t, nk.n_k, (SELECT count(*) FROM d) AS n
+          FROM a JOIN nt USING (term) JOIN nk USING ({class_col})),
+scores AS (SELECT {class_col}, term,
   CASE WHEN n_t = n OR n_k = n THEN 0.0 ELSE
     n::DOUBLE * (((a::HUGEINT * n - n_t::HUGEINT * n_k)::DOUBLE) * ((a::HUGEINT * n - n_t::HUGEINT * n_k)::DOUBLE))
     / ((n_t::DOUBLE * (n::DOUBLE - n_t::DOUBLE)) * (n_k::DOUBLE * (n::DOUBLE - n_k::DOUBLE))) END AS chi2
   FROM cells),
-top AS (SELECT category, (row_number() OVER (PARTITION BY category ORDER BY chi2 DESC, term))::INTEGER AS rank,
-               term, chi2 FROM scores QUALIFY rank <= 75)"""
+top AS (SELECT {class_col}, (row_number() OVER (PARTITION BY {class_col} ORDER BY chi2 DESC, term))::INTEGER AS rank,
+               term, chi2 FROM scores QUALIFY rank <= {k})"""
+
+
+# Postings: one row per document row (repeats numbered apart) and distinct term.
+_POSTINGS = _postings_sql(TERM_DOCS, "category", 75)
 
 TERM_POSTINGS_SQL = f"{_POSTINGS} SELECT review_id, category, term FROM p"
 TERM_CATEGORY_COUNTS_SQL = f"{_POSTINGS} SELECT category, term, a::BIGINT AS a FROM a"
@@ -65,3 +70,11 @@ TOP_TERMS_PER_CATEGORY_SQL = f"{_POSTINGS} SELECT category, rank, term, chi2 FRO
 DISCRIMINATIVE_TERMS_SQL = TOP_TERMS_PER_CATEGORY_SQL
 MERGED_DICTIONARY_SQL = f"""{_POSTINGS} SELECT (row_number() OVER (ORDER BY term))::INTEGER AS position, term
 FROM (SELECT DISTINCT term FROM top)"""
+
+RATING_DISCRIMINATIVE_TERMS_SQL = _postings_sql(
+    "SELECT review_id, overall AS rating, review_text FROM reviews "
+    "WHERE review_text IS NOT NULL AND review_text <> '' AND overall IS NOT NULL", "rating", 75) + \
+    " SELECT rating, rank, term, chi2 FROM top"
+PRODUCT_DISCRIMINATIVE_TERMS_SQL = _postings_sql(
+    "SELECT review_id, product_id, review_text FROM reviews WHERE review_text IS NOT NULL AND review_text <> ''",
+    "product_id", 10) + " SELECT product_id, rank, term, chi2 FROM top"
