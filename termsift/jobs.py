@@ -579,3 +579,17 @@ def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> Data
     from termsift.operators import sketches as S
 
     return S.length_quantiles(_term_docs(spark, tables_dir))
+
+
+def train_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of a binary linear SVM (most frequent category against the rest) on the training split."""
+    from termsift.plans.classifier_workflows import binary_svm_weights
+
+    return binary_svm_weights(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+def train_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One binary linear SVM per category on the training split, summarised per category."""
+    from termsift.plans.classifier_workflows import one_vs_rest_summary
+
+    return one_vs_rest_summary(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.operators import classify as CL
@@ -175,7 +175,7 @@ def _fold_scores(fit_part: DataFrame, held: DataFrame, stopwords: DataFrame, bud
 
 
 def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_folds: int = NUM_FOLDS,
-         seed: int = SEED, grid_parallelism: int = 4, ovr_parallelism: int = 8) -> TuningResult:
+         seed: int = SEED, grid_parallelism: int = 1, ovr_parallelism: int = 4) -> TuningResult:
     """Cross-validate the grid for each budget, refit the winners, score validation and test."""
     spark = docs.sparkSession
     train = (docs.where(F.col("split") == "train").withColumn("fold", C.fold_of(F.col("review_id"), seed, num_folds))
@@ -276,3 +276,63 @@ def tuned_report_lines(result: TuningResult) -> DataFrame:
              f"standardization: {'True' if v[(2000, 'best', 'standardization')] == 1.0 else 'False'}",
              f"Cross\u2011val F1: {v[(2000, 'cv', 'f1')]:.4f}"]
     return spark.createDataFrame(list(enumerate(lines, 1)), "line_no int, line string")
+
+
+# ---------------------------------------------------------------- model inspection
+
+def _tuned_training(docs: DataFrame, stopwords: DataFrame, k: int = 2000):
+    train = docs.where(F.col("split") == "train")
+    spec = CL.FeatureSpec(preset=TUNED_PRESET, stopwords=stopwords, num_features=k)
+    fitted = CL.fit_features(train, spec, (k,))
+    return train, fitted, CL.training_matrix(train, fitted, k)
+
+
+def _weights_frame(spark: SparkSession, fitted: CL.FittedFeatures, k: int, rows: list[tuple]) -> DataFrame:
+    """Attach terms to ``(category, slot, weight, intercept)`` rows of fitted binary models."""
+    slots = spark.createDataFrame([(s, ti) for s, ti in enumerate(fitted.selected(k))], "slot int, term_index int")
+    weights = spark.createDataFrame(rows, "category string, slot int, weight double, intercept double")
+    return (weights.join(slots, "slot").join(fitted.vocab.select("term_index", "term"), "term_index")
+            .select("category", "term_index", "term", "weight", "intercept"))
+
+
+def binary_svm_weights(docs: DataFrame, stopwords: DataFrame, k: int = 2000, reg_param: float = 0.01,
+                       max_iter: int = 100) -> DataFrame:
+    """A binary linear SVM of the most frequent training category against the rest.
+
+    Returns its weight per selected term and its intercept.
+    """
+    spark = docs.sparkSession
+    _, fitted, matrix = _tuned_training(docs, stopwords, k)
+    try:
+        binary = matrix.withColumn("label", (F.col("label") == 0.0).cast("double"))
+        model = CL.svm(reg_param, max_iter, True).fit(binary)
+    finally:
+        matrix.unpersist()
+    coef = model.coefficients.toArray().tolist()
+    rows = [(fitted.labels[0], slot, float(w), float(model.intercept)) for slot, w in enumerate(coef)]
+    return _weights_frame(spark, fitted, k, rows)
+
+
+def one_vs_rest_summary(docs: DataFrame, stopwords: DataFrame, k: int = 2000, reg_param: float = 0.01,
+                        max_iter: int = 100, parallelism: int = 8) -> DataFrame:
+    """One binary SVM per training category: intercept, non-zero weights and strongest term."""
+    spark = docs.sparkSession
+    _, fitted, matrix = _tuned_training(docs, stopwords, k)
+    try:
+        ovr = CL.fit_one_vs_rest(matrix, CL.svm(reg_param, max_iter, True), len(fitted.labels), parallelism)
+    finally:
+        matrix.unpersist()
+    rows = []
+    for label, (category, binary) in enumerate(zip(fitted.labels, ovr.models)):
+        for slot, w in enumerate(binary.coefficients.toArray().tolist()):
+            rows.append((category, slot, float(w), float(binary.intercept)))
+    weights = _weights_frame(spark, fitted, k, rows)
+    labels = spark.createDataFrame([(c, float(i)) for i, c in enumerate(fitted.labels)], "category string, label double")
+    by_weight = Window.partitionBy("category").orderBy(F.desc("weight"), F.asc("term"))
+    strongest = (weights.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") == 1)
+        .select("category", F.col("term").alias("strongest_term"), F.col("weight").alias("strongest_weight")))
+    summary = weights.groupBy("category").agg(
+        F.first("intercept").alias("intercept"),
+        F.count(F.when(F.col("weight") != 0.0, F.lit(1))).alias("n_nonzero_weights"))
+    return labels.join(summary, "category").join(strongest, "category").select(
+        "category", "label", "intercept", "n_nonzero_weights", "strongest_term", "strongest_weight")

@@ -18,7 +18,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet row group is never split, so a small table stored as one row
+    group is read by one task and every text operator after it would run on
+    one core.  Such a scan is redistributed round-robin; a large table
+    already has at least one split per core and is returned untouched, so
+    this costs no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
