@@ -593,3 +593,59 @@ def train_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from termsift.plans.classifier_workflows import one_vs_rest_summary
 
     return one_vs_rest_summary(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- single steps of the workflows
+
+def scan_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines read with Spark's JSON reader and a declared schema (lenient typing; bad lines give nulls)."""
+    lines = tables.review_lines(spark, tables_dir)
+    parsed = lines.select("file_name", "line_no", F.from_json("line", C.REVIEW_JSON_SCHEMA).alias("r"))
+    return parsed.select("file_name", "line_no", "r.*")
+
+
+def project_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus reduced to what the workflows read: id, category and text."""
+    return C.project_corpus(tables.reviews(spark, tables_dir))
+
+
+def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review's text lower-cased with full Unicode rules (not case folding)."""
+    return TK.distinct_reviews(tables.reviews(spark, tables_dir)).select(
+        "review_id", F.lower("review_text").alias("text"))
+
+
+def drop_short_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split lower-cased text on the term separators, then drop empty and one-character tokens."""
+    from termsift.functions.text import raw_tokens
+
+    split = TK.distinct_reviews(tables.reviews(spark, tables_dir)).select(
+        "review_id", raw_tokens("review_text", "terms").alias("pieces"))
+    kept = F.coalesce(TK.drop_short(F.col("pieces"), 2), F.array().cast("array<string>"))
+    return split.select("review_id", kept.alias("tokens"))
+
+
+def attach_term_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts with the number of documents containing each term."""
+    pairs = T.pair_counts(_postings(spark, tables_dir))
+    return pairs.join(T.term_totals(pairs), "term").select("category", "term", "a", "n_t")
+
+
+def attach_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts with their category's document count and N."""
+    docs = _term_docs(spark, tables_dir)
+    pairs = T.pair_counts(T.term_postings(docs, _stopwords(spark, tables_dir)))
+    return pairs.join(T.class_counts(docs), "category").select("category", "term", "a", "n_k", "n")
+
+
+def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature stages fitted on the training split: the selected features with their test statistics."""
+    from termsift.operators import classify as CL
+    from termsift.operators import features as FE
+
+    train = _classifier_docs(spark, tables_dir).where(F.col("split") == "train")
+    spec = CL.FeatureSpec(preset="delimited", stopwords=_stopwords(spark, tables_dir), num_features=2000)
+    fitted = CL.fit_features(train, spec, (2000,))
+    chosen = FE.select_features(fitted.tests, 2000).select("term_index", "slot")
+    return (fitted.tests.join(chosen, "term_index").join(fitted.idf.select("term_index", "idf"), "term_index")
+            .select("term_index", "term", "idf", "statistic", "p_value", "slot"))

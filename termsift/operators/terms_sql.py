@@ -78,3 +78,9 @@ RATING_DISCRIMINATIVE_TERMS_SQL = _postings_sql(
 PRODUCT_DISCRIMINATIVE_TERMS_SQL = _postings_sql(
     "SELECT review_id, product_id, review_text FROM reviews WHERE review_text IS NOT NULL AND review_text <> ''",
     "product_id", 10) + " SELECT product_id, rank, term, chi2 FROM top"
+
+ATTACH_TERM_TOTALS_SQL = f"{_POSTINGS} SELECT category, term, a::BIGINT AS a, n_t::BIGINT AS n_t FROM cells"
+ATTACH_CATEGORY_TOTALS_SQL = f"{_POSTINGS} SELECT category, term, a::BIGINT AS a, n_k::BIGINT AS n_k, n::BIGINT AS n FROM cells"
+DROP_SHORT_TOKENS_SQL = TOKENIZE_TERMS_SQL
+LOWERCASE_TEXT_SQL = (f"SELECT review_id, {LOWER_TEXT} AS text "
+                      f"FROM (SELECT review_id, any_value(review_text) AS review_text FROM reviews GROUP BY review_id)")

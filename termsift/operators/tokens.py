@@ -14,6 +14,11 @@ def distinct_reviews(reviews: DataFrame, cols=("review_id", "review_text")) -> D
     return reviews.select(*cols).dropDuplicates(["review_id"])
 
 
+def drop_short(tokens, min_len: int = 2):
+    """Column: a token array without tokens shorter than ``min_len`` code points (empty ones included)."""
+    return F.filter(tokens, lambda t: F.length(t) >= min_len)
+
+
 def tokenize_reviews(reviews: DataFrame, preset: str = "terms") -> DataFrame:
     """``(review_id, tokens)`` for each distinct review id."""
     return distinct_reviews(reviews).select("review_id", tokenize("review_text", preset).alias("tokens"))

@@ -62,3 +62,5 @@ _TRIM = r"^[\p{Z}\x09-\x0D\x1C-\x1F\x85]+|[\p{Z}\x09-\x0D\x1C-\x1F\x85]+$"
 
 STOPWORD_TABLE_SQL = f"""SELECT DISTINCT word FROM (
   SELECT lower(regexp_replace(line, '{_TRIM}', '', 'g')) AS word FROM stopword_lines) WHERE word <> ''"""
+
+PROJECT_CORPUS_SQL = "SELECT review_id, category, review_text FROM reviews"

@@ -35,6 +35,11 @@ CASES = [
     ("top_terms_per_category", TS.TOP_TERMS_PER_CATEGORY_SQL),
     ("discriminative_terms", TS.DISCRIMINATIVE_TERMS_SQL),
     ("merged_dictionary", TS.MERGED_DICTIONARY_SQL),
+    ("attach_term_totals", TS.ATTACH_TERM_TOTALS_SQL),
+    ("attach_category_totals", TS.ATTACH_CATEGORY_TOTALS_SQL),
+    ("drop_short_tokens", TS.DROP_SHORT_TOKENS_SQL),
+    ("lowercase_text", TS.LOWERCASE_TEXT_SQL),
+    ("project_corpus", CS.PROJECT_CORPUS_SQL),
 ]
 
 
