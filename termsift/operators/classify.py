@@ -171,15 +171,6 @@ class TextClassifier:
                             "prediction", "probability") if c in scored.columns and c not in docs.columns]
         return scored.drop(*drop)
 
-    def classifier_params(self) -> dict:
-        """Settings read back from the fitted binary models (or the multinomial model)."""
-        fitted = self.model.stages[-2]
-        inner = fitted.models[0] if hasattr(fitted, "models") else fitted
-        params = {"reg_param": inner.getRegParam(), "max_iter": inner.getMaxIter()}
-        if hasattr(inner, "getStandardization"):
-            params["standardization"] = inner.getStandardization()
-        return params
-
 
 def fit_classifier(train: DataFrame, spec: FeatureSpec, classifier=None, fitted: FittedFeatures | None = None,
                    class_col: str = "category", parallelism: int = 8) -> TextClassifier:

@@ -107,11 +107,3 @@ class KeyedTable:
         (winners.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(self._version_dir(version)))
         return version
-
-    def previous_winners(self, updates: DataFrame, version: int) -> DataFrame | None:
-        """Rows the table held, before ``version``, for the keys in ``updates``."""
-        touched_keys = updates.select(*self.key).distinct()
-        base = self.read(as_of=version - 1)
-        if base is None:
-            return None
-        return base.join(touched_keys, self.key, "left_semi")
