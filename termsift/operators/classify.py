@@ -136,16 +136,33 @@ def logistic_regression(reg_param: float = 0.01, max_iter: int = 100) -> Logisti
                               family="multinomial")
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def training_matrix(train: DataFrame, fitted: FittedFeatures, k: int, class_col: str = "category") -> DataFrame:
-    """``(label, features)`` of the training rows, persisted for the iterative solvers."""
+    """``(label, features)`` of the training rows, persisted for the iterative solvers.
+
+    Every solver iteration is a Spark job over this matrix, so its partition
+    count is sized to the data: about ``ROWS_PER_PARTITION`` rows each.  A
+    small matrix is coalesced (no shuffle) to few partitions, which removes
+    per-task overhead from every iteration; a large one keeps its partitions.
+    """
     labels = train.sparkSession.createDataFrame(
         [(c, float(i)) for i, c in enumerate(fitted.labels)], f"{class_col} string, label double")
     labelled = with_labels(train, labels, class_col)
     matrix = feature_model(fitted, k).transform(labelled).select("label", "features")
-    return matrix.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fit_one_vs_rest(matrix: DataFrame, classifier, num_classes: int, parallelism: int = 8):
+    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = matrix.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    if wanted >= matrix.rdd.getNumPartitions():
+        return matrix
+    sized = matrix.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    matrix.unpersist()
+    return sized
+
+
+def fit_one_vs_rest(matrix: DataFrame, classifier, num_classes: int, parallelism: int = 4):
     """One binary model per category, fitted concurrently."""
     ovr = OneVsRest(classifier=classifier, labelCol="label", featuresCol="features",
                     parallelism=max(1, min(parallelism, num_classes)))
@@ -173,7 +190,7 @@ class TextClassifier:
 
 
 def fit_classifier(train: DataFrame, spec: FeatureSpec, classifier=None, fitted: FittedFeatures | None = None,
-                   class_col: str = "category", parallelism: int = 8) -> TextClassifier:
+                   class_col: str = "category", parallelism: int = 4) -> TextClassifier:
     """Fit features (unless given) and a classifier on ``train``; returns the full model."""
     classifier = classifier or svm()
     fitted = fitted or fit_features(train, spec, (spec.num_features,), class_col)
