@@ -64,14 +64,26 @@ def fit_fixed(docs: DataFrame, reg_param: float = 0.01, max_iter: int = 100, cla
         train.unpersist()
 
 
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
-    """Load a saved model, or fit one with ``fit()`` and save it there first."""
+    """Load a saved model, or fit one with ``fit()`` and save it there first.
+
+    A model loaded once is kept for the rest of the application, so jobs
+    that report on the same model do not read it back each time.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key in _LOADED:
+        return _LOADED[key]
     done = os.path.join(path, "done")
     if has_success(spark, done):
-        return PipelineModel.load(os.path.join(path, "model"))
-    model = fit().model
-    model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(done)
+        model = PipelineModel.load(os.path.join(path, "model"))
+    else:
+        model = fit().model
+        model.write().overwrite().save(os.path.join(path, "model"))
+        spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(done)
+    _LOADED[key] = model
     return model
 
 
@@ -314,7 +326,7 @@ def binary_svm_weights(docs: DataFrame, stopwords: DataFrame, k: int = 2000, reg
 
 
 def one_vs_rest_summary(docs: DataFrame, stopwords: DataFrame, k: int = 2000, reg_param: float = 0.01,
-                        max_iter: int = 100, parallelism: int = 8) -> DataFrame:
+                        max_iter: int = 100, parallelism: int = 4) -> DataFrame:
     """One binary SVM per training category: intercept, non-zero weights and strongest term."""
     spark = docs.sparkSession
     _, fitted, matrix = _tuned_training(docs, stopwords, k)
