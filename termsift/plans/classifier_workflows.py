@@ -148,7 +148,7 @@ TUNED_PRESET = "delimited"
 class TuningResult:
     cv: DataFrame          # (n_features, grid_index, reg_param, standardization, max_iter, fold, f1)
     final: DataFrame       # (n_features, split, metric, value)
-    selected: DataFrame    # (term_index, term): the 2,000 terms selected on the whole training split
+    selected: DataFrame    # (term_index, term): the terms of the largest budget, selected on the whole training split
 
 
 def _grid_frame(spark: SparkSession) -> DataFrame:
@@ -221,7 +221,7 @@ def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_
                   (k, "best", "max_iter", float(params["max_iter"])),
                   (k, "best", "standardization", 1.0 if params["standardization"] else 0.0)]
     final_df = spark.createDataFrame(final, "n_features int, split string, metric string, value double")
-    selected = selected_terms_of(fitted, 2000)
+    selected = selected_terms_of(fitted, max(budgets))
     return TuningResult(cv, final_df, selected)
 
 
@@ -271,22 +271,21 @@ def budget_comparison(result: TuningResult) -> DataFrame:
     return result.final.where(F.col("metric") == "f1").select("n_features", "split", F.col("value").alias("f1"))
 
 
-def tuned_report_lines(result: TuningResult) -> DataFrame:
-    """The tuned workflow's plain-text report, 14 lines."""
+def tuned_report_lines(result: TuningResult, main: int = 2000, other: int = 500) -> DataFrame:
+    """The tuned workflow's plain-text report, 14 lines (``main`` and ``other`` are the budgets)."""
     spark = result.final.sparkSession
     v = {(r.n_features, r.split, r.metric): r.value for r in result.final.collect()}
-    reg = v[(2000, "best", "reg_param")]
     lines = ["SVM TEXT CLASSIFICATION RESULTS", "",
-             "=== 2000 FEATURES ===",
-             f"Validation F1: {v.get((2000, 'validation', 'f1'), 0.0):.4f}",
-             f"Test F1: {v.get((2000, 'test', 'f1'), 0.0):.4f}", "",
-             "=== 500 FEATURES ===",
-             f"Test F1: {v.get((500, 'test', 'f1'), 0.0):.4f}", "",
-             "=== BEST MODEL PARAMETERS (2000 features) ===",
-             f"regParam: {reg}",
-             f"maxIter: {int(v[(2000, 'best', 'max_iter')])}",
-             f"standardization: {'True' if v[(2000, 'best', 'standardization')] == 1.0 else 'False'}",
-             f"Cross\u2011val F1: {v[(2000, 'cv', 'f1')]:.4f}"]
+             f"=== {main} FEATURES ===",
+             f"Validation F1: {v.get((main, 'validation', 'f1'), 0.0):.4f}",
+             f"Test F1: {v.get((main, 'test', 'f1'), 0.0):.4f}", "",
+             f"=== {other} FEATURES ===",
+             f"Test F1: {v.get((other, 'test', 'f1'), 0.0):.4f}", "",
+             f"=== BEST MODEL PARAMETERS ({main} features) ===",
+             f"regParam: {v[(main, 'best', 'reg_param')]}",
+             f"maxIter: {int(v[(main, 'best', 'max_iter')])}",
+             f"standardization: {'True' if v[(main, 'best', 'standardization')] == 1.0 else 'False'}",
+             f"Cross\u2011val F1: {v[(main, 'cv', 'f1')]:.4f}"]
     return spark.createDataFrame(list(enumerate(lines, 1)), "line_no int, line string")
 
 
