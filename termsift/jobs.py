@@ -649,3 +649,21 @@ def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     chosen = FE.select_features(fitted.tests, 2000).select("term_index", "slot")
     return (fitted.tests.join(chosen, "term_index").join(fitted.idf.select("term_index", "idf"), "term_index")
             .select("term_index", "term", "idf", "statistic", "p_value", "slot"))
+
+
+def rating_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The term report for star ratings: one line per rating with its 75 best terms, then the dictionary."""
+    from termsift.plans.reports import term_report as report_lines
+
+    top = rating_discriminative_terms(spark, tables_dir).withColumn("rating", F.col("rating").cast("string"))
+    ratings = (tables.reviews(spark, tables_dir)
+               .where(F.col("review_text").isNotNull() & (F.col("review_text") != "") & F.col("overall").isNotNull())
+               .select(F.col("overall").cast("string").alias("rating")).distinct())
+    return report_lines(ratings, top, "rating")
+
+
+def feed_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined feed lines counted by file and status, to watch delivery quality."""
+    validated = FD.validate_feed(tables.review_lines(spark, tables_dir))
+    return (validated.where(F.col("status") != "ok")
+            .groupBy("file_name", "landed_at", "status").agg(F.count(F.lit(1)).alias("n_lines")))
