@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termsift import jobs
 from termsift.sources import feed as FD
 
-from feed_reference import FIELDS, parse, status
+from feed_rules import FIELDS, parse, status
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
