@@ -140,26 +140,27 @@ ROWS_PER_PARTITION = 200_000
 
 
 def training_matrix(train: DataFrame, fitted: FittedFeatures, k: int, class_col: str = "category") -> DataFrame:
-    """``(label, features)`` of the training rows, persisted for the iterative solvers.
-
-    Every solver iteration is a Spark job over this matrix, so its partition
-    count is sized to the data: about ``ROWS_PER_PARTITION`` rows each.  A
-    small matrix is coalesced (no shuffle) to few partitions, which removes
-    per-task overhead from every iteration; a large one keeps its partitions.
+    """``(label, features)`` of the training rows, checkpointed for the iterative solvers.
+
+    Every solver iteration is a Spark job over this matrix.  It is
+    checkpointed, so those jobs carry a short lineage (not the tokenizer and
+    feature stages) and a lost executor's share is re-read rather than
+    re-derived from text.  Its partition count is sized to the data, about
+    ``ROWS_PER_PARTITION`` rows each: a small matrix is coalesced (no
+    shuffle) so iterations do not pay for idle tasks; a large one keeps its
+    partitions.
     """
     labels = train.sparkSession.createDataFrame(
         [(c, float(i)) for i, c in enumerate(fitted.labels)], f"{class_col} string, label double")
     labelled = with_labels(train, labels, class_col)
-    matrix = feature_model(fitted, k).transform(labelled).select("label", "features")
-    matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = matrix.count()
+    staged = feature_model(fitted, k).transform(labelled).select("label", "features")
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = staged.count()
     wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    if wanted >= matrix.rdd.getNumPartitions():
-        return matrix
-    sized = matrix.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    matrix.unpersist()
-    return sized
+    sized = staged.coalesce(wanted) if wanted < staged.rdd.getNumPartitions() else staged
+    matrix = sized.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    staged.unpersist()
+    return matrix
 
 
 def fit_one_vs_rest(matrix: DataFrame, classifier, num_classes: int, parallelism: int = 4):
