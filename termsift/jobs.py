@@ -9,13 +9,26 @@ table do so below the session's checkpoint folder and say where.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.functions.text import raw_tokens
+from termsift.operators import classify as CL
+from termsift.operators import features as FE
+from termsift.operators import metrics as M
+from termsift.operators import profile as P
+from termsift.operators import sketches as S
 from termsift.operators import terms as T
 from termsift.operators import tokens as TK
+from termsift.plans import classifier_workflows as W
+from termsift.plans.feed_pipeline import FeedStore, upsert_lines
+from termsift.plans.reports import term_report as report_lines
+from termsift.plans.reports import write_lines
 from termsift.plans.term_workflow import run_term_workflow
-from termsift.session import run_dir
+from termsift.session import artifact_dir, checkpoint_root, input_fingerprint, run_dir
 from termsift.sources import corpus as C
 from termsift.sources import feed as FD
 from termsift.sources import tables
@@ -211,11 +224,7 @@ def product_discriminative_terms(spark: SparkSession, tables_dir: str) -> DataFr
 # ---------------------------------------------------------------- feed
 
 def _feed_store(spark: SparkSession, tables_dir: str):
-    import hashlib
-    import os
 
-    from termsift.plans.feed_pipeline import FeedStore
-    from termsift.session import checkpoint_root
 
     root = checkpoint_root(spark)
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
@@ -229,8 +238,6 @@ def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every feed line; accepted and quarantined lines are written as tables."""
-    from termsift.plans.feed_pipeline import FeedStore
-
     store = FeedStore(spark, run_dir(spark, "validate_review_feed"))
     lines = tables.review_lines(spark, tables_dir)
     validated = FD.validate_feed(lines).select(
@@ -255,8 +262,6 @@ def parse_feed_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed's valid lines into the persistent keyed review table; latest delivery wins."""
-    from termsift.plans.feed_pipeline import upsert_lines
-
     return upsert_lines(_feed_store(spark, tables_dir), tables.review_lines(spark, tables_dir))
 
 
@@ -267,15 +272,12 @@ def _feature_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from termsift.operators import features as FE
 
     return FE.vocabulary(_feature_docs(spark, tables_dir), "delimited", _stopwords(spark, tables_dir))
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories numbered by descending frequency."""
-    from termsift.operators import features as FE
-
     return FE.label_index(_model_docs(spark, tables_dir))
 
 
@@ -286,28 +288,21 @@ def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse document frequency of each vocabulary term."""
-    from termsift.operators import features as FE
-
     return FE.idf_weights(_vocab(spark, tables_dir), _feature_docs(spark, tables_dir))
 
 
 def term_count_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary term counts per review, long form."""
-    from termsift.operators import features as FE
-
     return FE.term_count_rows(_feature_docs(spark, tables_dir), _vocab(spark, tables_dir), "delimited")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF values per review and term, long form."""
-    from termsift.operators import features as FE
-
     docs, vocab = _feature_docs(spark, tables_dir), _vocab(spark, tables_dir)
     return FE.tfidf_rows(FE.term_count_rows(docs, vocab, "delimited"), FE.idf_weights(vocab, docs))
 
 
 def _all_doc_features(spark: SparkSession, tables_dir: str):
-    from termsift.operators import classify as CL
 
     spec = CL.FeatureSpec(preset="delimited", stopwords=_stopwords(spark, tables_dir), num_features=2000)
     return CL.fit_features(_feature_docs(spark, tables_dir), spec, (2000, 500))
@@ -320,15 +315,11 @@ def feature_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 features with the smallest p-values and their slots."""
-    from termsift.operators import features as FE
-
     return FE.select_features(feature_chi_square(spark, tables_dir), 2000)
 
 
 def selected_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected terms for both feature budgets, 2,000 and 500."""
-    from termsift.operators import features as FE
-
     tests = feature_chi_square(spark, tables_dir)
     return (FE.select_features(tests, 2000).select(F.lit(2000).alias("n_features"), "term_index", "term")
             .unionByName(FE.select_features(tests, 500).select(F.lit(500).alias("n_features"), "term_index", "term")))
@@ -336,8 +327,6 @@ def selected_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def l2_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selected TF-IDF values of each review scaled to unit length."""
-    from termsift.operators import features as FE
-
     kept = FE.select_features(feature_chi_square(spark, tables_dir), 2000).select("term_index")
     values = tfidf_vectors(spark, tables_dir).join(F.broadcast(kept), "term_index", "left_semi")
     return FE.l2_normalize_rows(values)
@@ -346,23 +335,18 @@ def l2_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fixed classifier
 
 def _classifier_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from termsift.plans.classifier_workflows import model_documents
 
-    return model_documents(tables.reviews(spark, tables_dir))
+    return W.model_documents(tables.reviews(spark, tables_dir))
 
 
 def _fixed_model(spark: SparkSession, tables_dir: str):
-    from termsift.plans.classifier_workflows import fixed_model
 
-    return fixed_model(spark, tables_dir), _classifier_docs(spark, tables_dir)
+    return W.fixed_model(spark, tables_dir), _classifier_docs(spark, tables_dir)
 
 
 def fixed_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixed one-vs-rest SVM: validation and test weighted F1 and its settings; the report is written."""
-    import os
 
-    from termsift.plans import classifier_workflows as W
-    from termsift.plans.reports import write_lines
 
     model, docs = _fixed_model(spark, tables_dir)
     out = run_dir(spark, "fixed_classifier")
@@ -374,24 +358,18 @@ def fixed_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed model's category for every distinct classifier review."""
-    from termsift.plans.classifier_workflows import score
-
     model, docs = _fixed_model(spark, tables_dir)
-    return score(model, docs.dropDuplicates(["review_id"]))
+    return W.score(model, docs.dropDuplicates(["review_id"]))
 
 
 def _fixed_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from termsift.operators import metrics as M
-    from termsift.plans.classifier_workflows import score
 
     model, docs = _fixed_model(spark, tables_dir)
-    return M.confusion_counts(score(model, docs))
+    return M.confusion_counts(W.score(model, docs))
 
 
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted F1 of the fixed model on each split."""
-    from termsift.operators import metrics as M
-
     return M.weighted_f1(_fixed_confusion(spark, tables_dir))
 
 
@@ -403,27 +381,18 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_category_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per category on validation and test."""
-    from termsift.operators import metrics as M
-
     conf = _fixed_confusion(spark, tables_dir).where(F.col("split").isin("validation", "test"))
     return M.per_category(conf).select("split", "category", "support", "precision", "recall", "f1")
 
 
 def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of correctly classified reviews on validation and test."""
-    from termsift.operators import metrics as M
-
     conf = _fixed_confusion(spark, tables_dir).where(F.col("split").isin("validation", "test"))
     return M.accuracy(conf)
 
 
 def logistic_regression_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed workflow's features with a multinomial logistic regression: F1 and accuracy."""
-    from termsift.operators import classify as CL
-    from termsift.operators import metrics as M
-    from termsift.plans import classifier_workflows as W
-    from termsift.session import artifact_dir, input_fingerprint
-
     docs = _classifier_docs(spark, tables_dir)
     path = artifact_dir(spark, "fixed_logistic", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
     model = W.load_or_fit(spark, path, lambda: W.fit_fixed(docs, classifier=CL.logistic_regression(0.01, 100)))
@@ -445,8 +414,6 @@ def batch_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tuned classifier
 
 def _tuning(spark: SparkSession, tables_dir: str):
-    from termsift.plans import classifier_workflows as W
-    from termsift.session import artifact_dir, input_fingerprint
 
     docs = _classifier_docs(spark, tables_dir)
     stop = _stopwords(spark, tables_dir)
@@ -457,35 +424,26 @@ def _tuning(spark: SparkSession, tables_dir: str):
 
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-fold F1 of each of the 12 grid settings (2,000 features)."""
-    from termsift.plans.classifier_workflows import cv_table
-
-    return cv_table(_tuning(spark, tables_dir), 2000)
+    return W.cv_table(_tuning(spark, tables_dir), 2000)
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best grid setting, read back from the model refitted on the whole training split."""
-    from termsift.plans.classifier_workflows import best_setting
-
-    return best_setting(_tuning(spark, tables_dir), 2000)
+    return W.best_setting(_tuning(spark, tables_dir), 2000)
 
 
 def compare_feature_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated, validation and test F1 for 2,000 and 500 features, each tuned on its own."""
-    from termsift.plans.classifier_workflows import budget_comparison
-
-    return budget_comparison(_tuning(spark, tables_dir))
+    return W.budget_comparison(_tuning(spark, tables_dir))
 
 
 def tuned_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tuned workflow's metrics; its report and the selected terms are written too."""
-    import os
 
-    from termsift.plans.classifier_workflows import tuned_report_lines
-    from termsift.plans.reports import write_lines
 
     result = _tuning(spark, tables_dir)
     out = run_dir(spark, "tuned_classifier")
-    write_lines(tuned_report_lines(result), os.path.join(out, "report"))
+    write_lines(W.tuned_report_lines(result), os.path.join(out, "report"))
     write_lines(result.selected.select(F.col("term_index").alias("line_no"), F.col("term").alias("line")),
                 os.path.join(out, "selected_terms"))
     return result.final
@@ -493,23 +451,16 @@ def tuned_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tuned workflow's plain-text report (also written as a file)."""
-    import os
 
-    from termsift.plans.classifier_workflows import tuned_report_lines
-    from termsift.plans.reports import write_lines
 
-    lines = tuned_report_lines(_tuning(spark, tables_dir))
+    lines = W.tuned_report_lines(_tuning(spark, tables_dir))
     write_lines(lines, os.path.join(run_dir(spark, "metrics_report"), "report"))
     return lines
 
 
 def selected_terms_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 terms selected on the training split, in vocabulary order (also written as a file)."""
-    import os
 
-    from termsift.operators import classify as CL
-    from termsift.plans import classifier_workflows as W
-    from termsift.plans.reports import write_lines
 
     docs = _classifier_docs(spark, tables_dir)
     train = docs.where(F.col("split") == "train")
@@ -527,72 +478,52 @@ def selected_terms_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review length in terms per category."""
-    from termsift.operators import profile as P
-
     return P.review_token_stats(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def tokenizer_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tokens per category under each tokenizer."""
-    from termsift.operators import profile as P
-
     return P.tokenizer_vocabulary_sizes(_model_docs(spark, tables_dir))
 
 
 def stopword_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each stop word occurs in review text."""
-    from termsift.operators import profile as P
-
     return P.stopword_coverage(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def category_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each term per category."""
-    from termsift.operators import profile as P
-
     return P.category_term_frequency(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def tfidf_top_terms_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review's five most characteristic terms by TF-IDF."""
-    from termsift.operators import profile as P
-
     return P.tfidf_top_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir), 5)
 
 
 def approx_distinct_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct terms per category, estimated with HyperLogLog."""
-    from termsift.operators import sketches as S
-
     return S.approx_distinct_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def approx_top_terms_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms found in at least about 1% of a category's documents."""
-    from termsift.operators import sketches as S
-
     return S.widespread_terms(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of review length per category."""
-    from termsift.operators import sketches as S
-
     return S.length_quantiles(_term_docs(spark, tables_dir))
 
 
 def train_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of a binary linear SVM (most frequent category against the rest) on the training split."""
-    from termsift.plans.classifier_workflows import binary_svm_weights
-
-    return binary_svm_weights(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+    return W.binary_svm_weights(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 def train_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One binary linear SVM per category on the training split, summarised per category."""
-    from termsift.plans.classifier_workflows import one_vs_rest_summary
-
-    return one_vs_rest_summary(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+    return W.one_vs_rest_summary(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- single steps of the workflows
@@ -617,8 +548,6 @@ def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_short_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split lower-cased text on the term separators, then drop empty and one-character tokens."""
-    from termsift.functions.text import raw_tokens
-
     split = TK.distinct_reviews(tables.reviews(spark, tables_dir)).select(
         "review_id", raw_tokens("review_text", "terms").alias("pieces"))
     kept = F.coalesce(TK.drop_short(F.col("pieces"), 2), F.array().cast("array<string>"))
@@ -640,9 +569,6 @@ def attach_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature stages fitted on the training split: the selected features with their test statistics."""
-    from termsift.operators import classify as CL
-    from termsift.operators import features as FE
-
     train = _classifier_docs(spark, tables_dir).where(F.col("split") == "train")
     spec = CL.FeatureSpec(preset="delimited", stopwords=_stopwords(spark, tables_dir), num_features=2000)
     fitted = CL.fit_features(train, spec, (2000,))
@@ -653,8 +579,6 @@ def feature_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The term report for star ratings: one line per rating with its 75 best terms, then the dictionary."""
-    from termsift.plans.reports import term_report as report_lines
-
     top = rating_discriminative_terms(spark, tables_dir).withColumn("rating", F.col("rating").cast("string"))
     ratings = (tables.reviews(spark, tables_dir)
                .where(F.col("review_text").isNotNull() & (F.col("review_text") != "") & F.col("overall").isNotNull())
