@@ -51,9 +51,14 @@ class KeyedTable:
         self.spark, self.root = spark, root.rstrip("/")
         self.key, self.order, self.num_buckets = list(key), list(order), num_buckets
 
-    def _bucket(self) -> F.Column:
+    def bucket(self) -> F.Column:
+        """The hash bucket of a row's key."""
         return F.pmod(F.xxhash64(*self.key), F.lit(self.num_buckets)).cast("int")
 
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """Buckets holding the given keys (at most ``num_buckets`` values)."""
+        return {r[0] for r in keys.select(self.bucket()).distinct().collect()}
+
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/v={version:09d}"
 
@@ -99,11 +104,11 @@ class KeyedTable:
         committed = self.versions()
         if version is None:
             version = (committed[-1] + 1) if committed else 1
-        updates = updates.withColumn("bucket", self._bucket())
-        touched = {r[0] for r in updates.select("bucket").distinct().collect()}
+        touched = self.buckets_of(updates)
+        updates = updates.withColumn("bucket", self.bucket())
         base = self.read(as_of=version - 1, schema=None, buckets=touched)
-        merged = updates if base is None else base.withColumn("bucket", self._bucket()).unionByName(updates)
-        winners = latest_per_key(merged.drop("bucket"), self.key, self.order).withColumn("bucket", self._bucket())
+        merged = updates if base is None else base.withColumn("bucket", self.bucket()).unionByName(updates)
+        winners = latest_per_key(merged.drop("bucket"), self.key, self.order).withColumn("bucket", self.bucket())
         (winners.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(self._version_dir(version)))
         return version
