@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from termsift.functions.joins import bounded_values, join_small
 from termsift.functions.text import preset as get_preset
 from termsift.operators import features as FE
+from termsift.session import checkpoint_root
 
 MAX_STOPWORDS = 100_000
 MAX_CATEGORIES = 100_000
@@ -83,6 +84,7 @@ def with_labels(docs: DataFrame, labels: DataFrame, class_col: str = "category")
 
 def fit_features(train: DataFrame, spec: FeatureSpec, budgets=(2000,), class_col: str = "category") -> FittedFeatures:
     """Learn the feature chain on ``train`` (rows with text and category) only."""
+    checkpoint_root(train.sparkSession)
     default_list = StopWordsRemover.loadDefaultStopWords("english") if spec.stopwords is None else None
     vocab = FE.vocabulary(train, spec.preset, spec.stopwords, default_list, spec.vocab_size, spec.min_df)
     vocab = vocab.checkpoint()
@@ -150,6 +152,7 @@ def training_matrix(train: DataFrame, fitted: FittedFeatures, k: int, class_col:
     shuffle) so iterations do not pay for idle tasks; a large one keeps its
     partitions.
     """
+    checkpoint_root(train.sparkSession)
     labels = train.sparkSession.createDataFrame(
         [(c, float(i)) for i, c in enumerate(fitted.labels)], f"{class_col} string, label double")
     labelled = with_labels(train, labels, class_col)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from termsift.operators import classify as CL
 from termsift.operators import metrics as M
-from termsift.session import has_success
+from termsift.session import checkpoint_root, has_success
 from termsift.sources import corpus as C
 
 GRID = [(reg, std, it) for reg in (0.01, 0.1, 1.0) for std in (True, False) for it in (50, 100)]
@@ -190,6 +190,7 @@ def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_
          seed: int = SEED, grid_parallelism: int = 1, ovr_parallelism: int = 4) -> TuningResult:
     """Cross-validate the grid for each budget, refit the winners, score validation and test."""
     spark = docs.sparkSession
+    checkpoint_root(spark)
     train = (docs.where(F.col("split") == "train").withColumn("fold", C.fold_of(F.col("review_id"), seed, num_folds))
              .checkpoint())
     rows = []
