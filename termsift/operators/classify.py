@@ -118,12 +118,22 @@ def fit_features(train: DataFrame, spec: FeatureSpec, budgets=(2000,), class_col
     return fitted
 
 
+INTERMEDIATE_COLUMNS = ("tokens", "filtered", "counts", "tfidf", "selected")
+
+
 def feature_model(fitted: FittedFeatures, k: int) -> PipelineModel:
-    """The full feature chain for a budget of k selected features."""
+    """The full feature chain for a budget of k selected features.
+
+    The last stage drops the intermediate columns, so what follows (the
+    one-vs-rest stage caches its input) holds only the caller's columns and
+    the final ``features`` vector.
+    """
     indices = fitted.selected(k) or [0]
+    drop = ", ".join(INTERMEDIATE_COLUMNS)
     return PipelineModel(list(fitted.extras["base_stages"]) + [
         VectorSlicer(inputCol="tfidf", outputCol="selected", indices=indices),
-        Normalizer(p=2.0, inputCol="selected", outputCol="features")])
+        Normalizer(p=2.0, inputCol="selected", outputCol="features"),
+        SQLTransformer(statement=f"SELECT * EXCEPT ({drop}) FROM __THIS__")])
 
 
 def svm(reg_param: float = 0.01, max_iter: int = 100, standardization: bool = True) -> LinearSVC:
@@ -188,8 +198,8 @@ class TextClassifier:
     def predict(self, docs: DataFrame, out_col: str = "predicted_category") -> DataFrame:
         """Add ``out_col``; every row gets one of the training categories."""
         scored = self.model.transform(docs)
-        drop = [c for c in ("tokens", "filtered", "counts", "tfidf", "selected", "features", "rawPrediction",
-                            "prediction", "probability") if c in scored.columns and c not in docs.columns]
+        drop = [c for c in ("features", "rawPrediction", "prediction", "probability")
+                if c in scored.columns and c not in docs.columns]
         return scored.drop(*drop)
 
 
