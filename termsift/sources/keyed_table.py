@@ -109,6 +109,8 @@ class KeyedTable:
         base = self.read(as_of=version - 1, schema=None, buckets=touched)
         merged = updates if base is None else base.withColumn("bucket", self.bucket()).unionByName(updates)
         winners = latest_per_key(merged.drop("bucket"), self.key, self.order).withColumn("bucket", self.bucket())
-        (winners.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+        # Rebalance keeps rows clustered by bucket while adaptive execution splits a
+        # large bucket into advisory-sized partitions, so no bucket is written by one task.
+        (winners.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(self._version_dir(version)))
         return version
