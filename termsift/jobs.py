@@ -416,7 +416,7 @@ def batch_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tuning(spark: SparkSession, tables_dir: str):
     """The saved cross-validated search for these inputs, run once and shared by the tuned jobs.
 
-    The search fits the feature chain 6 times per budget (once per fold and once on the whole training
+    The search fits the feature chain 6 times (once per fold, shared by both budgets, and once on the training
     split) and about 2,700 binary linear SVMs in all, so the first tuned job for a new input is long.
     """
 
