@@ -358,14 +358,11 @@ def fixed_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed model's category for every distinct classifier review."""
-    model, docs = _fixed_model(spark, tables_dir)
-    return W.score(model, docs.dropDuplicates(["review_id"]))
+    return W.fixed_scores(spark, tables_dir).dropDuplicates(["review_id"])
 
 
 def _fixed_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
-
-    model, docs = _fixed_model(spark, tables_dir)
-    return M.confusion_counts(W.score(model, docs))
+    return M.confusion_counts(W.fixed_scores(spark, tables_dir))
 
 
 def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,23 @@ def fixed_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return load_or_fit(spark, path, lambda: fit_fixed(docs))
 
 
+def fixed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every classifier row scored by the fixed model, written once per input and read back after.
+
+    ``(review_id, split, category, predicted_category)``, repeats included.
+    The metric jobs all aggregate these rows, so the documents are scored
+    a single time however many reports are made from them.
+    """
+    from termsift.session import artifact_dir, input_fingerprint
+    from termsift.sources import tables
+
+    path = artifact_dir(spark, "fixed_svm_scores", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
+    if not has_success(spark, path):
+        model = fixed_model(spark, tables_dir)
+        score(model, model_documents(tables.reviews(spark, tables_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def classifier_params(model: PipelineModel) -> dict:
     """Settings read back from a fitted model's classifier stage."""
     fitted = model.stages[-2]
