@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the classifier features fitted on all
+"""Expected-result SQL (DuckDB dialect) for the classifier features fitted on all
 classifier documents, over tables named ``reviews`` and ``stopword_lines``.
 Tests compare the Spark jobs with these."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus profiles, over tables named
+"""Expected-result SQL (DuckDB dialect) for the corpus profiles, over tables named
 ``reviews`` and ``stopword_lines``.  Tests compare the Spark jobs with these."""
 
 from termsift.operators.terms_sql import DELIMITED_PATTERN, LOWER_TEXT, TERMS_PATTERN, WORDS_PATTERN

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tokenizers and the term workflow,
+"""Expected-result SQL (DuckDB dialect) for the tokenizers and the term workflow,
 over tables named ``reviews`` and ``stopword_lines``.  Tests compare the
 Spark jobs with these."""
 

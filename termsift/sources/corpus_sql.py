@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus queries, over tables named
+"""Expected-result SQL (DuckDB dialect) for the corpus queries, over tables named
 ``reviews`` and ``stopword_lines``.  Tests compare the Spark jobs with these."""
 
 TERM_DOCS = """SELECT review_id, category, review_text FROM reviews

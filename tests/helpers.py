@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: Spark results against DuckDB reference SQL."""
+"""Comparison helpers for tests: Spark results against DuckDB expected-result SQL."""
 
 import math
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Classifier features fitted on all documents agree with the reference SQL."""
+"""Classifier features fitted on all documents agree with the expected-result SQL."""
 
 import os
 
@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_feature_job_matches_reference_sql(spark, data_dir, scale, name, sql):
+def test_feature_job_matches_expected_sql(spark, data_dir, scale, name, sql):
     tables_dir = os.path.join(data_dir, scale)
     assert_same_rows(getattr(jobs, name)(spark, tables_dir), tables_dir, sql)

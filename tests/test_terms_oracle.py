@@ -1,4 +1,4 @@
-"""The term workflow and corpus jobs agree with the reference SQL on the sample tables."""
+"""The term workflow and corpus jobs agree with the expected-result SQL on the sample tables."""
 
 import os
 
@@ -45,6 +45,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, scale, name, sql):
+def test_job_matches_expected_sql(spark, data_dir, scale, name, sql):
     tables_dir = os.path.join(data_dir, scale)
     assert_same_rows(getattr(jobs, name)(spark, tables_dir), tables_dir, sql)
