@@ -1,0 +1,57 @@
+"""The versioned keyed table: latest delivery wins, history is readable, replays are idempotent."""
+
+import datetime as dt
+import os
+
+from termsift.sources.keyed_table import KeyedTable
+
+SCHEMA = ("reviewer_id string, product_id string, category string, "
+          "landed_at timestamp, file_name string, line_no long")
+
+
+def _rows(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def _as_dict(df):
+    return {(r.reviewer_id, r.product_id): r.category for r in df.collect()}
+
+
+def test_versions_and_history(spark, tmp_path):
+    # Made-up deliveries for the test.
+    t1, t2 = dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1)
+    table = KeyedTable(spark, str(tmp_path / "t"), num_buckets=4)
+    assert table.read() is None
+    v1 = table.upsert(_rows(spark, [("u1", "p1", "A", t1, "f1", 0), ("u2", "p1", "B", t1, "f1", 1)]))
+    v2 = table.upsert(_rows(spark, [("u1", "p1", "C", t2, "f2", 0), ("u3", "p2", "D", t2, "f2", 1)]))
+    assert (v1, v2) == (1, 2)
+    assert _as_dict(table.read()) == {("u1", "p1"): "C", ("u2", "p1"): "B", ("u3", "p2"): "D"}
+    assert _as_dict(table.read(as_of=1)) == {("u1", "p1"): "A", ("u2", "p1"): "B"}
+    # An older delivery arriving late does not replace a newer one.
+    table.upsert(_rows(spark, [("u1", "p1", "E", t1, "f0", 5)]))
+    assert _as_dict(table.read())[("u1", "p1")] == "C"
+
+
+def test_replaying_a_version_is_idempotent(spark, tmp_path):
+    t1 = dt.datetime(2015, 1, 1)
+    table = KeyedTable(spark, str(tmp_path / "t"), num_buckets=4)
+    batch = _rows(spark, [("u1", "p1", "A", t1, "f1", 0), ("u2", "p2", "B", t1, "f1", 1)])
+    table.upsert(batch, version=1)
+    first = sorted(table.read().collect())
+    table.upsert(batch, version=1)
+    assert sorted(table.read().collect()) == first
+    assert table.versions() == [1]
+
+
+def test_upsert_touches_only_the_buckets_of_its_keys(spark, tmp_path):
+    t1, t2 = dt.datetime(2015, 1, 1), dt.datetime(2015, 2, 1)
+    table = KeyedTable(spark, str(tmp_path / "t"), num_buckets=8)
+    many = [(f"u{i}", "p", "A", t1, "f1", i) for i in range(40)]
+    table.upsert(_rows(spark, many))
+    one = _rows(spark, [("u7", "p", "Z", t2, "f2", 0)])
+    touched = table.buckets_of(one)
+    table.upsert(one)
+    written = [d for d in os.listdir(str(tmp_path / "t" / "v=000000002")) if d.startswith("bucket=")]
+    assert {int(d.split("=")[1]) for d in written} == touched
+    assert _as_dict(table.read())[("u7", "p")] == "Z"
+    assert len(table.read().collect()) == 40
