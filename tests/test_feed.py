@@ -118,3 +118,18 @@ def test_upsert_in_file_batches_matches_one_batch(spark, tables_dir, tmp_path):
     got = {(r.reviewer_id, r.product_id): (r.file_name, r.line_no, r.category, r.review_text, r.overall)
            for r in current_reviews(store).collect()}
     assert got == _expected_table(tables_dir)
+
+
+def test_doc_ids_two_level_prefix_sum_across_partitions(spark):
+    # Made-up deliveries: several files, some landing at the same moment, spread over several partitions.
+    import datetime as dt
+    rows = []
+    for f in range(23):
+        landed = dt.datetime(2015, 1, 1 + f // 3)
+        for line in range(f % 5 + 1):
+            rows.append((f"incoming/f-{f:03d}.jsonl", line, landed, "{}"))
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, landed_at timestamp, line string")
+    want = {(r[0], r[1]): i for i, r in enumerate(sorted(rows, key=lambda r: (r[2], r[0], r[1])))}
+    for parts in (1, 3, 7):
+        got = {(r.file_name, r.line_no): r.doc_id for r in FD.assign_doc_ids(lines.repartition(5), parts).collect()}
+        assert got == want
