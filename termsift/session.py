@@ -35,8 +35,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run's output, below the checkpoint root."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
@@ -63,8 +61,6 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 def artifact_dir(spark: SparkSession, kind: str, fingerprint: str) -> str:
     """Stable folder below the checkpoint root for an artifact of given inputs."""
     root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return os.path.join(root, "artifacts", kind, fingerprint)
 
 
