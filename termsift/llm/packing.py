@@ -12,6 +12,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,27 @@ class WordIds(dict):
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # The tokenizer ignores letter case and splits letters from punctuation, so most new words are known ones
+        # in another form.
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        elif word.isalpha() and word.islower() and max(word) < "\u0250" and is_normalized("NFC", word):
+            # Nothing to normalise or split: the model alone gives the same ids several times faster.
+            spelled = word if word.isascii() else self.as_bytes(word)[0][0]
+            ids = np.array([token.id for token in self.tokenize(spelled)], dtype="<u4").tobytes()
+        else:
+            ids = np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -52,7 +67,7 @@ class WordIds(dict):
     def ids(self, text: str) -> bytes:
         if len(self) > self.max_words:
             self.clear()
-        words = _SPACES.split(text) if _CONTROLS.search(text) else text.split()
+        words = list(filter(None, _SPACES.split(text))) if _CONTROLS.search(text) else text.split()
         return b"".join(map(self.__getitem__, words))
 
 
