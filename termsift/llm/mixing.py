@@ -6,6 +6,9 @@ corpus has the target shares in all three margins; documents are then sampled wi
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +16,19 @@ from pyspark.sql import functions as F
 MARGINS = ("source", "lang", "topic")
 OTHER = "(other)"
 
-#: Text forms that stand in for topics when documents carry none, by their first matching pattern.
-TOPIC_PATTERNS = [
-    ("licence", r"(?i)\blicensed? under\b|\bcopyright\b"),
-    ("code", r"[{};]\s*\n|</?\w+>"),
-    ("contact", r"[\w.]+@[\w.]+\.\w+"),
-    ("figures", r"\d{4,}"),
-]
+#: Text forms that stand in for topics when documents carry none, with strings that show them; the first match counts.
+TOPIC_MARKS = {
+    "licence": ["icensed under", "opyright"],
+    "code": ["{\n", ";\n", "</"],
+    "contact": ["@"],
+}
 
 
 def text_topic(text: Column) -> Column:
     """A coarse topic from the text's form: licence notices, code, contact data, figures or plain prose."""
-    topic = F.lit("prose")
-    for name, pattern in reversed(TOPIC_PATTERNS):
-        topic = F.when(text.rlike(pattern), F.lit(name)).otherwise(topic)
+    topic = F.when(text.rlike("[0-9]{4}"), F.lit("figures")).otherwise(F.lit("prose"))
+    for name, marks in reversed(TOPIC_MARKS.items()):
+        topic = F.when(reduce(or_, [text.contains(m) for m in marks]), F.lit(name)).otherwise(topic)
     return topic
 
 
@@ -103,11 +105,17 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exp
     keys = {m: F.coalesce(docs[m].cast("string") if m in docs.columns else
                           text_topic(docs["text"]) if m == "topic" else F.lit(None), F.lit("")) for m in MARGINS}
     keyed = docs.withColumn("mix", F.struct(*[v.alias(k) for k, v in keys.items()], n_tokens(docs["text"]).alias("tokens")))
-    sizes = {m: {r[0]: r[1] for r in keyed.groupBy(F.col(f"mix.{m}")).agg(F.sum("mix.tokens").alias("n"))
-                 .orderBy(F.desc("n"), m).limit(most_common).collect()} for m in MARGINS}
-    cell = [F.when(F.col(f"mix.{m}").isin(list(sizes[m])), F.col(f"mix.{m}")).otherwise(F.lit(OTHER)).alias(m)
-            for m in MARGINS]
-    cells = [tuple(r) for r in keyed.groupBy(*cell).agg(F.sum("mix.tokens").alias("n")).orderBy(*MARGINS).collect()]
+    # One pass over the texts; margins and cells are counted from its sums.
+    counts = (keyed.groupBy(*[F.col(f"mix.{m}").alias(m) for m in MARGINS]).agg(F.sum("mix.tokens").alias("n"))
+              .checkpoint())
+    common = {m: [r[0] for r in counts.groupBy(m).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), m)
+                  .limit(most_common).collect()] for m in MARGINS}
+
+    def cell(column: str) -> list[Column]:
+        return [F.when(F.col(column.format(m)).isin(common[m]), F.col(column.format(m))).otherwise(F.lit(OTHER)).alias(m)
+                for m in MARGINS]
+
+    cells = [tuple(r) for r in counts.groupBy(*cell("{}")).agg(F.sum("n").alias("n")).orderBy(*MARGINS).collect()]
     goals = [(targets or {}).get(m) or tempered_shares(
         {v: sum(c[-1] for c in cells if c[k] == v) for v in {c[k] for c in cells}}, exponent)
         for k, m in enumerate(MARGINS)]
@@ -117,7 +125,7 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exp
         [(*c[:-1], float(w), min(1.0, float(n)), max(1.0, float(n))) for c, w, n in zip(cells, weights, copies)],
         "source string, lang string, topic string, weight double, probability double, copies double")
     table = table.select(F.struct(*MARGINS).alias("_cell"), "weight", "probability", "copies")
-    joined = keyed.withColumn("_cell", F.struct(*cell)).join(F.broadcast(table), "_cell", "left")
+    joined = keyed.withColumn("_cell", F.struct(*cell("mix.{}"))).join(F.broadcast(table), "_cell", "left")
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return joined.select(*[docs[c] for c in docs.columns], F.struct(
         *[F.col(f"mix.{m}").alias(m) for m in MARGINS], F.col("mix.tokens").alias("tokens"), F.col("weight"),
