@@ -22,17 +22,10 @@ INDEX_SCHEMA = ("url_key string, captured string, record_id string, record_type
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 of a binary column in upper-case base32, as WARC digests are written."""
-    # 160 bits are 32 groups of 5; each pair of hex halves (20 digits, 80 bits) is cut into 16 groups.
+    # Ten hex digits are eight base-32 digits; those are then renamed to the letters in use.
     digest = F.sha1(payload)
-    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    # Four bytes hold no whole number of groups, five bytes hold eight: 10 hex digits make 8 characters.
-    parts = []
-    for at in range(0, 40, 10):
-        value = F.conv(F.substring(digest, at + 1, 10), 16, 10).cast("long")
-        for shift in range(35, -1, -5):
-            group = F.shiftright(value, shift).bitwiseAND(F.lit(31)).cast("int")
-            parts.append(F.substring(F.lit(alphabet), group + 1, F.lit(1)))
-    return F.concat(*parts)
+    parts = [F.lpad(F.conv(F.substring(digest, at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def url_key(url: Column) -> Column:
@@ -180,7 +173,7 @@ def merge_index(records: DataFrame) -> DataFrame:
     entries = records.select(
         url_key(F.col("url")).alias("url_key"), F.coalesce("captured", F.lit("")).alias("captured"),
         F.coalesce("record_id", F.lit("")).alias("record_id"), "record_type", "payload_digest", "payload_bytes",
-        "refers_to", "url", "run")
+        "refers_to", "url", "run").checkpoint()  # cutting ranges reads the entries twice
     order = ["url_key", "captured", "record_id"]
     ranges = entries.repartitionByRange(*order).sortWithinPartitions("run", *order)
 
