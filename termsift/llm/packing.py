@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from unicodedata import is_normalized
@@ -30,8 +31,12 @@ _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _CONTROLS = re.compile(r"[\x1c-\x1f]")
 
 
+def _packed(tokens: list) -> bytes:
+    return array("I", [token.id for token in tokens]).tobytes()
+
+
 class WordIds(dict):
-    """Token ids of white-space-separated words as little-endian 32-bit bytes, computed once per distinct word.
+    """Token ids of white-space-separated words as 32-bit values, computed once per distinct word.
 
     The tokenizer never merges across white space, so a text's ids are its words' ids in order.  The memory is
     bounded: the table starts anew after ``max_words`` entries.
@@ -48,18 +53,19 @@ class WordIds(dict):
         self.max_words = max_words
 
     def __missing__(self, word: str) -> bytes:
-        # The tokenizer ignores letter case and splits letters from punctuation, so most new words are known ones
-        # in another form.
-        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+        # The tokenizer ignores letter case and splits letters from punctuation, so many new words are known ones in
+        # another form.  For plain lower-case words its model alone gives the same ids several times faster.
+        if word.isalpha():
+            if word.isascii():
+                ids = _packed(self.tokenize(word)) if word.islower() else self[word.lower()]
+            elif word.islower() and max(word) < "\u0250" and is_normalized("NFC", word):
+                ids = _packed(self.tokenize(self.as_bytes(word)[0][0]))
+            else:
+                ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        elif word.isalpha() and word.islower() and max(word) < "\u0250" and is_normalized("NFC", word):
-            # Nothing to normalise or split: the model alone gives the same ids several times faster.
-            spelled = word if word.isascii() else self.as_bytes(word)[0][0]
-            ids = np.array([token.id for token in self.tokenize(spelled)], dtype="<u4").tobytes()
         else:
-            ids = np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
