@@ -143,6 +143,20 @@ def _find_anchors(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, version int, place int, anchor long, context long")
 
 
+def _count_anchors(texts: DataFrame) -> DataFrame:
+    """How often every anchor occurs, summed per batch before the shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                found = [anchors(np.frombuffer((t.as_py() or "").encode("utf-8", "replace"), np.uint8))[1]
+                         for t in batch.column("text").slice(at, 2000)]
+                names, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.record_batch([pa.array(names), pa.array(counts)], names=["anchor", "n"])
+
+    return texts.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+
+
 def _cut_contexts(wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,16 +213,16 @@ def _match(contexts: DataFrame, block_rows: int = 20_000) -> DataFrame:
 def repeated_spans(docs: DataFrame, keep_first: bool) -> DataFrame:
     """``doc_id``, ``version`` (a hash that tells apart texts under one id) and ``spans``: start, end, ... per anchor."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeated-text")
-    found = _find_anchors(docs.select("doc_id", "version", "text"))
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    found.join(often, "anchor", "left_semi").write.parquet(f"{folder}/anchors")
+    often = _count_anchors(docs).filter("n > 1").select("anchor")
+    _find_anchors(docs.select("doc_id", "version", "text")).join(often, "anchor", "left_semi").write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
     contexts = found.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "place")).alias("first"))
     wanted = contexts.groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("anchor", "context", "copies", "first.place")).alias("contexts"))
-    matched = _match(_cut_contexts(docs.select("doc_id", "version", "text").join(wanted, ["doc_id", "version"])
-                                   .dropDuplicates(["doc_id", "version"]).select("doc_id", "text", "contexts")))
+    # All columns of docs go along, though only the text is used: so Spark can reuse this shuffle of the texts when
+    # the spans are joined to them.
+    matched = _match(_cut_contexts(docs.join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])))
     spans = F.col("repeats")
     if keep_first:
         # Later copies of a whole context repeat all of it; the first copy only what came before it.
