@@ -79,8 +79,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raked weight and sampling decision of every document, with small sources, languages and topics lifted."""
-    mixed = mixing.mix(_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "mix.*")
+    return mixing.mix(_table(spark, tables_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,9 +85,9 @@ def inclusion(weights: np.ndarray, tokens: np.ndarray, budget: float) -> np.ndar
     return high * weights
 
 
-def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exponent: float = 0.7,
+def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exponent: float = 0.7,
         budget: float = 0.9, most_common: int = 1000, seed: int = 1) -> DataFrame:
-    """Add the sampling decision to every document, as one struct ``mix``.
+    """Every document as a struct ``row``, and its sampling decision as a struct ``mix``.
 
     Its fields: ``source``, ``lang``, ``topic`` and ``tokens``; ``weight``, ``probability``, ``sampled``, ``copies``.
 
@@ -104,7 +104,8 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exp
     """
     keys = {m: F.coalesce(docs[m].cast("string") if m in docs.columns else
                           text_topic(docs["text"]) if m == "topic" else F.lit(None), F.lit("")) for m in MARGINS}
-    keyed = docs.withColumn("mix", F.struct(*[v.alias(k) for k, v in keys.items()], n_tokens(docs["text"]).alias("tokens")))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.struct(
+        *[v.alias(k) for k, v in keys.items()], n_tokens(docs["text"]).alias("tokens")).alias("mix"))
     # One pass over the texts; margins and cells are counted from its sums.
     counts = (keyed.groupBy(*[F.col(f"mix.{m}").alias(m) for m in MARGINS]).agg(F.sum("mix.tokens").alias("n"))
               .checkpoint())
@@ -126,12 +127,17 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exp
         "source string, lang string, topic string, weight double, probability double, copies double")
     table = table.select(F.struct(*MARGINS).alias("_cell"), "weight", "probability", "copies")
     joined = keyed.withColumn("_cell", F.struct(*cell("mix.{}"))).join(F.broadcast(table), "_cell", "left")
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return joined.select(*[docs[c] for c in docs.columns], F.struct(
+    draw = F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    return joined.select("row", F.struct(
         *[F.col(f"mix.{m}").alias(m) for m in MARGINS], F.col("mix.tokens").alias("tokens"), F.col("weight"),
         F.col("probability"), (draw < F.col("probability")).alias("sampled"), F.col("copies")).alias("mix"))
 
 
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """``doc_id`` and the sampling decision of every document; the options are those of ``_mixed``."""
+    return _mixed(docs, **options).select("row.doc_id", "mix.*")
+
+
 def sample_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents that ``mix`` samples, with their columns unchanged."""
-    return mix(docs, **options).filter("mix.sampled").select(*docs.columns)
+    """The sampled documents with their columns unchanged; the options are those of ``_mixed``."""
+    return _mixed(docs, **options).filter("mix.sampled").select("row.*")

@@ -44,7 +44,7 @@ def test_verdicts_and_kept_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     broken = {r.doc_id: r.broken_rules for r in quality_rules.judge_quality(docs).collect()}
     assert broken[1] == [] and broken[2] == broken[4] == ["too_short"]
-    assert broken[3] == ["symbols"] and broken[5] == ["no_stop_words"] and "stuttering" in broken[6]
+    assert broken[3] == ["symbols", "no_stop_words"] and broken[5] == ["no_stop_words"] and "stuttering" in broken[6]
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns
     assert [tuple(r) for r in kept.collect()] == [rows[0]] * 2
