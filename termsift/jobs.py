@@ -241,7 +241,7 @@ def validate_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = FeedStore(spark, run_dir(spark, "validate_review_feed"))
     lines = tables.review_lines(spark, tables_dir)
     validated = FD.validate_feed(lines).select(
-        "file_name", "line_no", "landed_at", "line", "status", *FD.FIELD_COLUMNS)
+        "file_name", "line_no", "landed_at", "line", "status", "malformed", *FD.FIELD_COLUMNS)
     staged_dir = store.batch_dir("validated", 0)
     validated.write.mode("overwrite").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
@@ -410,28 +410,24 @@ def batch_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuned classifier
 
-def _tuning(spark: SparkSession, tables_dir: str):
-    """The saved cross-validated search for these inputs, run once and shared by the tuned jobs.
-
-    The search fits the feature chain 6 times (once per fold, shared by both budgets, and once on the training
-    split) and about 2,700 binary linear SVMs in all, so the first tuned job for a new input is long.
-    """
-
+def _tuning(spark: SparkSession, tables_dir: str, budgets: tuple = W.BUDGETS):
+    """The saved cross-validated search for these inputs and feature budgets, run once and shared by its jobs."""
     docs = _classifier_docs(spark, tables_dir)
     stop = _stopwords(spark, tables_dir)
     fp = input_fingerprint(spark, tables.table_path(tables_dir, "reviews"),
                            tables.table_path(tables_dir, "stopword_lines"))
-    return W.load_or_tune(spark, artifact_dir(spark, "tuned_svm", fp), lambda: W.tune(docs, stop))
+    return W.load_or_tune(spark, artifact_dir(spark, "tuned_svm_" + "_".join(map(str, budgets)), fp),
+                          lambda: W.tune(docs, stop, budgets))
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-fold F1 of each of the 12 grid settings (2,000 features)."""
-    return W.cv_table(_tuning(spark, tables_dir), 2000)
+    return W.cv_table(_tuning(spark, tables_dir, (2000,)), 2000)
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best grid setting, read back from the model refitted on the whole training split."""
-    return W.best_setting(_tuning(spark, tables_dir), 2000)
+    return W.best_setting(_tuning(spark, tables_dir, (2000,)), 2000)
 
 
 def compare_feature_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@
 need (vocabulary, IDF weights, chi-square selection) and returns a
 ``PipelineModel`` of fixed MLlib transformers:
 
-    SQLTransformer (tokenize)  ->  StopWordsRemover  ->  CountVectorizerModel
+    SQLTransformer (tokenize)  ->  CountVectorizerModel
     ->  ElementwiseProduct (IDF)  ->  VectorSlicer (selection)  ->  Normalizer
 
 ``fit_classifier`` adds a one-vs-rest linear SVM (or any MLlib classifier)
@@ -12,8 +12,9 @@ and an ``IndexToString`` stage, so a fitted model maps raw review text
 straight to a category name and can be saved, loaded and used in a stream.
 
 Only bounded model state reaches the driver: the vocabulary (at most
-``vocab_size`` terms), the selected indices (at most ``k``), the label list
-(one per category) and the stop-word list (checked against a bound).
+``vocab_size`` terms), the selected indices (at most ``k``) and the label list
+(one per category).  Stop words are absent from the vocabulary, so the vectors
+need no stage that removes them.
 """
 
 from __future__ import annotations
@@ -28,14 +29,10 @@ from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, IndexT
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
-from termsift.functions.joins import bounded_values, join_small
 from termsift.functions.text import preset as get_preset
 from termsift.operators import features as FE
 from termsift.session import checkpoint_root
 
-MAX_STOPWORDS = 100_000
-MAX_CATEGORIES = 100_000
-
 
 @dataclass
 class FeatureSpec:
@@ -69,17 +66,9 @@ def _tokenize_sql(spec: FeatureSpec) -> str:
             f"t -> length(t) >= {p.min_length}), array()) AS tokens FROM __THIS__")
 
 
-def _stopword_stage(spec: FeatureSpec) -> StopWordsRemover:
-    if spec.stopwords is None:
-        return StopWordsRemover(inputCol="tokens", outputCol="filtered", caseSensitive=False,
-                                stopWords=StopWordsRemover.loadDefaultStopWords("english"))
-    words = bounded_values(spec.stopwords, "word", MAX_STOPWORDS)
-    return StopWordsRemover(inputCol="tokens", outputCol="filtered", caseSensitive=True, stopWords=words)
-
-
 def with_labels(docs: DataFrame, labels: DataFrame, class_col: str = "category") -> DataFrame:
     """Attach the numeric label; rows of categories the index lacks are dropped."""
-    return join_small(docs, labels.select(class_col, "label"), class_col)
+    return docs.join(labels.select(class_col, "label"), class_col)
 
 
 def fit_features(train: DataFrame, spec: FeatureSpec, budgets=(2000,), class_col: str = "category") -> FittedFeatures:
@@ -95,12 +84,10 @@ def fit_features(train: DataFrame, spec: FeatureSpec, budgets=(2000,), class_col
     terms = [r.term for r in idf_rows]
     weights = [r.idf for r in idf_rows]
     label_table = FE.label_index(train, class_col)
-    labels = [r[0] for r in label_table.orderBy("label").select(class_col).limit(MAX_CATEGORIES + 1).collect()]
-    if len(labels) > MAX_CATEGORIES:
-        raise ValueError("too many categories")
+    labels = [r[0] for r in label_table.orderBy("label").select(class_col).collect()]
 
-    base = [SQLTransformer(statement=_tokenize_sql(spec)), _stopword_stage(spec),
-            CountVectorizerModel.from_vocabulary(terms, inputCol="filtered", outputCol="counts"),
+    base = [SQLTransformer(statement=_tokenize_sql(spec)),
+            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts"),
             ElementwiseProduct(scalingVec=Vectors.dense(weights or [0.0]), inputCol="counts", outputCol="tfidf")]
     base_model = PipelineModel(base)
     k_max = max(budgets)
@@ -118,7 +105,7 @@ def fit_features(train: DataFrame, spec: FeatureSpec, budgets=(2000,), class_col
     return fitted
 
 
-INTERMEDIATE_COLUMNS = ("tokens", "filtered", "counts", "tfidf", "selected")
+INTERMEDIATE_COLUMNS = ("tokens", "counts", "tfidf", "selected")
 
 
 def feature_model(fitted: FittedFeatures, k: int) -> PipelineModel:
@@ -148,32 +135,21 @@ def logistic_regression(reg_param: float = 0.01, max_iter: int = 100) -> Logisti
                               family="multinomial")
 
 
-ROWS_PER_PARTITION = 200_000
-
-
 def training_matrix(train: DataFrame, fitted: FittedFeatures, k: int, class_col: str = "category") -> DataFrame:
     """``(label, features)`` of the training rows, checkpointed for the iterative solvers.
 
     Every solver iteration is a Spark job over this matrix.  It is
     checkpointed, so those jobs carry a short lineage (not the tokenizer and
     feature stages) and a lost executor's share is re-read rather than
-    re-derived from text.  Its partition count is sized to the data, about
-    ``ROWS_PER_PARTITION`` rows each: a small matrix is coalesced (no
-    shuffle) so iterations do not pay for idle tasks; a large one keeps its
-    partitions.
+    re-derived from text.  The rebalance lets adaptive execution size its
+    partitions by bytes, so iterations do not pay for idle tasks.
     """
     checkpoint_root(train.sparkSession)
     labels = train.sparkSession.createDataFrame(
         [(c, float(i)) for i, c in enumerate(fitted.labels)], f"{class_col} string, label double")
     labelled = with_labels(train, labels, class_col)
     staged = feature_model(fitted, k).transform(labelled).select("label", "features")
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = staged.count()
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    sized = staged.coalesce(wanted) if wanted < staged.rdd.getNumPartitions() else staged
-    matrix = sized.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    staged.unpersist()
-    return matrix
+    return staged.hint("rebalance").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_one_vs_rest(matrix: DataFrame, classifier, num_classes: int, parallelism: int = 4):

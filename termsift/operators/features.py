@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.joins import join_small
 from termsift.functions.text import keep_token, raw_tokens
 
 VOCAB_SIZE = 5000
@@ -47,7 +46,7 @@ def token_occurrences(docs: DataFrame, preset: str, stopwords: DataFrame | None
         F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("term"), zero.alias("tf"), one.alias("df"))))
     occ = docs.select(F.inline(tagged))
     if stopwords is not None:
-        occ = join_small(occ, stopwords.select(F.col("word").alias("term")), "term", "left_anti")
+        occ = occ.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")
     if stopword_list is not None:
         occ = occ.where(~F.lower(F.col("term")).isin(sorted({w.lower() for w in stopword_list})))
     return occ
@@ -82,13 +81,13 @@ def term_count_rows(docs: DataFrame, vocab: DataFrame, preset: str, id_col: str
     """
     one_per_id = docs.select(id_col, "review_text").dropDuplicates([id_col])
     toks = one_per_id.select(id_col, F.explode(raw_tokens("review_text", preset)).alias("term"))
-    known = join_small(toks.where(keep_token("term", preset)), vocab.select("term_index", "term"), "term")
+    known = toks.where(keep_token("term", preset)).join(F.broadcast(vocab.select("term_index", "term")), "term")
     return known.groupBy(id_col, "term_index").agg(F.count(F.lit(1)).alias("count"))
 
 
 def tfidf_rows(counts: DataFrame, idf: DataFrame) -> DataFrame:
     """``(review_id, term_index, value)`` = count x idf, no length normalisation."""
-    return (join_small(counts, idf.select("term_index", "idf"), "term_index")
+    return (counts.join(F.broadcast(idf.select("term_index", "idf")), "term_index")
             .select("review_id", "term_index", (F.col("count") * F.col("idf")).alias("value")))
 
 

@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.joins import bounded_values, join_small
 from termsift.functions.text import PRESETS, keep_token, raw_tokens, tokenize
 from termsift.operators import terms as T
 
-MAX_STOPWORDS = 100_000
-
-
-def without_stopwords(tokens_col: str, stopwords: DataFrame) -> F.Column:
-    """Column: a token array without the stop-word table's words (exact comparison).
-
-    The list is small and bounded (checked), so it is applied as an in-row
-    set lookup: no explode and no shuffle per document.
-    """
-    words = bounded_values(stopwords, "word", MAX_STOPWORDS)
-    return F.filter(tokens_col, lambda t: ~t.isin(words))
-
 
 def review_token_stats(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per category: documents, tokens, empty documents, longest and mean length (stop words removed)."""
-    lengths = docs.select("category", F.size(without_stopwords(tokenize("review_text", "terms"), stopwords))
-                          .cast("long").alias("len"))
+    rows = docs.select("category", "review_text", F.monotonically_increasing_id().alias("_row"))
+    tokens = rows.select("category", "_row", F.explode_outer(tokenize("review_text", "terms")).alias("word"))
+    marked = tokens.join(stopwords.select("word", F.lit(True).alias("_stop")).distinct(), "word", "left")
+    lengths = marked.groupBy("_row", "category").agg(
+        F.count(F.when(F.col("_stop").isNull(), F.col("word"))).alias("len"))
     return lengths.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.sum("len").cast("long").alias("n_tokens"),
@@ -61,7 +51,7 @@ def stopword_coverage(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     tagged = F.concat(
         F.transform(toks, lambda t: F.struct(t.alias("word"), one.alias("occ"), zero.alias("doc"))),
         F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("word"), zero.alias("occ"), one.alias("doc"))))
-    hits = join_small(docs.select(F.inline(tagged)), stopwords.select("word"), "word", "left_semi")
+    hits = docs.select(F.inline(tagged)).join(stopwords.select("word"), "word", "left_semi")
     counts = hits.groupBy("word").agg(F.sum("occ").alias("n_occurrences"), F.sum("doc").alias("n_documents"))
     return (stopwords.select("word").join(counts, "word", "left")
             .select("word", F.coalesce("n_occurrences", F.lit(0)).cast("long").alias("n_occurrences"),
@@ -71,7 +61,7 @@ def stopword_coverage(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
 def category_term_frequency(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Occurrences of each term in each category's documents (every occurrence counts)."""
     toks = docs.select("category", F.explode(raw_tokens("review_text", "terms")).alias("term"))
-    toks = join_small(toks.where(keep_token("term", "terms")), stopwords.select(F.col("word").alias("term")),
+    toks = toks.where(keep_token("term", "terms")).join(stopwords.select(F.col("word").alias("term")),
                       "term", "left_anti")
     return toks.groupBy("category", "term").agg(F.count(F.lit(1)).alias("n_occurrences"))
 
@@ -88,7 +78,7 @@ def tfidf_top_terms(docs: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFr
     n_t = T.term_totals(T.pair_counts(T.term_postings(docs, stopwords)))
     one = docs.select("review_id", "review_text").dropDuplicates(["review_id"])
     toks = one.select("review_id", F.explode(raw_tokens("review_text", "terms")).alias("term"))
-    toks = join_small(toks.where(keep_token("term", "terms")), stopwords.select(F.col("word").alias("term")),
+    toks = toks.where(keep_token("term", "terms")).join(stopwords.select(F.col("word").alias("term")),
                       "term", "left_anti")
     tf = toks.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     weighted = tf.join(n_t, "term").select(

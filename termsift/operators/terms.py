@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.joins import join_small
 from termsift.functions.stats import presence_chi_square
 from termsift.functions.text import keep_token, raw_tokens
 
@@ -38,7 +37,7 @@ def term_postings(docs: DataFrame, stopwords: DataFrame, class_col: str = "categ
     keep = [c for c in keep if c in docs.columns and c != class_col]
     exploded = docs.select(*keep, class_col, F.explode(F.array_distinct(raw_tokens(text_col, "terms"))).alias("term"))
     exploded = exploded.where(keep_token("term", "terms"))
-    return join_small(exploded, stopwords.select(F.col("word").alias("term")), "term", "left_anti")
+    return exploded.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")
 
 
 def class_counts(docs: DataFrame, class_col: str = "category") -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.functions.joins import join_small
 from termsift.functions.text import keep_token, raw_tokens, tokenize
 
 
@@ -37,7 +36,7 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame, preset: str = "te
     exploded = docs.select("review_id", F.posexplode_outer(raw_tokens("review_text", preset)).alias("pos", "token"))
     exploded = exploded.withColumn("token", F.when(keep_token("token", preset), F.col("token")))
     flags = stopwords.select(F.col("word").alias("token"), F.lit(True).alias("_stop"))
-    flagged = join_small(exploded, flags, "token", "left")
+    flagged = exploded.join(flags, "token", "left")
     keep = F.col("token").isNotNull() & F.col("_stop").isNull()
     gathered = flagged.groupBy("review_id").agg(
         F.array_sort(F.collect_list(F.when(keep, F.struct("pos", "token")))).alias("s"))

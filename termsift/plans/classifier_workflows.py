@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.operators import classify as CL
+from termsift.operators import joint_svm as JS
 from termsift.operators import metrics as M
 from termsift.session import checkpoint_root, has_success
 from termsift.sources import corpus as C
@@ -173,38 +173,28 @@ def _grid_frame(spark: SparkSession) -> DataFrame:
                                  "grid_index int, reg_param double, standardization boolean, max_iter int")
 
 
-def _fold_scores(fit_part: DataFrame, held: DataFrame, stopwords: DataFrame, budgets, grid,
-                 grid_parallelism: int, ovr_parallelism: int) -> list[tuple]:
-    """Weighted F1 on ``held`` of every (budget, setting), features fitted on ``fit_part`` once."""
+def _fold_scores(fit_part: DataFrame, held: DataFrame, stopwords: DataFrame, budgets, grid) -> list[tuple]:
+    """Weighted F1 on ``held`` of every (budget, setting); features are fitted once and all settings together."""
     spec = CL.FeatureSpec(preset=TUNED_PRESET, stopwords=stopwords, num_features=max(budgets))
     fitted = CL.fit_features(fit_part, spec, budgets)
+    labels = fitted.labels
+    # Held-out rows of a category that the fold never saw count as one more class that nothing predicts.
+    position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("category"))
+    label = F.when(position > 0, position - 1).otherwise(len(labels)).alias("label")
     out = []
     for k in budgets:
         matrix = CL.training_matrix(fit_part, fitted, k)
-        features = CL.feature_model(fitted, k)
-        held_features = features.transform(held).select("category", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        labels = fitted.labels
-
-        def run(setting):
-            gi, (reg, std, it) = setting
-            ovr = CL.fit_one_vs_rest(matrix, CL.svm(reg, it, std), len(labels), ovr_parallelism)
-            pred = ovr.transform(held_features)
-            named = pred.select("category", F.element_at(F.array(*[F.lit(x) for x in labels]),
-                                                         F.col("prediction").cast("int") + 1).alias("predicted_category"))
-            f1 = M.weighted_f1(M.confusion_counts(named.withColumn("split", F.lit("cv")))).first()
-            return (k, gi, f1.f1 if f1 else 0.0)
-
-        try:
-            with ThreadPoolExecutor(max_workers=grid_parallelism) as pool:
-                out.extend(pool.map(run, list(enumerate(grid))))
-        finally:
-            matrix.unpersist()
-            held_features.unpersist()
+        data = JS.blocks(matrix)
+        tested = JS.blocks(CL.feature_model(fitted, k).transform(held).select(label, "features"))
+        models = JS.fit_joint(data, max(1, len(fitted.selected(k))), len(labels), grid)
+        out += [(k, gi, JS.weighted_f1(c)) for gi, c in enumerate(models.confusion(tested, len(labels)))]
+        for used in (data, tested, matrix):
+            used.unpersist()
     return out
 
 
 def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_folds: int = NUM_FOLDS,
-         seed: int = SEED, grid_parallelism: int = 1, ovr_parallelism: int = 4) -> TuningResult:
+         seed: int = SEED) -> TuningResult:
     """Cross-validate the grid for each budget, refit the winners, score validation and test."""
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -213,7 +203,7 @@ def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_
     rows = []
     for fold in range(num_folds):
         for k, gi, f1 in _fold_scores(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold),
-                                      stopwords, budgets, grid, grid_parallelism, ovr_parallelism):
+                                      stopwords, budgets, grid):
             rows.append((k, gi, fold, float(f1)))
     cv = (spark.createDataFrame(rows, "n_features int, grid_index int, fold int, f1 double")
           .join(_grid_frame(spark), "grid_index"))
@@ -259,7 +249,7 @@ def load_or_tune(spark: SparkSession, path: str, tune_fn) -> TuningResult:
         result.cv.write.mode("overwrite").parquet(parts["cv"])
         result.final.write.mode("overwrite").parquet(parts["final"])
         result.selected.write.mode("overwrite").parquet(parts["selected"])
-        spark.createDataFrame([(json.dumps({"grid": GRID, "budgets": list(BUDGETS)}),)], "meta string") \
+        spark.createDataFrame([(json.dumps({"grid": GRID}),)], "meta string") \
             .write.mode("overwrite").parquet(done)
     return TuningResult(*(spark.read.parquet(parts[n]) for n in ("cv", "final", "selected")))
 

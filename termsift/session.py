@@ -46,15 +46,14 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """
     import hashlib
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1()
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        summary = fs.getContentSummary(path)
-        h.update(f"{fs.makeQualified(path).toString()}|{summary.getLength()}|{status.getModificationTime()}".encode())
+        path, fs = _fs(spark, p)
+        files, found = fs.listFiles(path, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 

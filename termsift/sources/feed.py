@@ -72,6 +72,8 @@ def _present_non_null(key: str) -> Column:
 
 def _stage(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines with ``blank``, ``malformed`` and the parsed variant ``_v``."""
+    # An object may give a key twice; the last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stripped = F.regexp_replace(F.col(line_col), _TRIM, "")
     staged = lines.select(
         "*",
@@ -130,7 +132,8 @@ def validate_feed(lines: DataFrame) -> DataFrame:
 
 def accepted_rows(validated: DataFrame) -> DataFrame:
     """The ``ok`` lines as typed rows."""
-    return validated.where(F.col("status") == "ok").select("file_name", "line_no", "landed_at", *FIELD_COLUMNS)
+    return validated.where(F.col("status") == "ok").select(
+        "file_name", "line_no", "landed_at", *FIELD_COLUMNS, "malformed")
 
 
 def quarantine_rows(validated: DataFrame) -> DataFrame:

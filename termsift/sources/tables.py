@@ -16,29 +16,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A Parquet row group is never split, so a small table stored as one row
-    group is read by one task and every text operator after it would run on
-    one core.  Such a scan is redistributed round-robin; a large table
-    already has at least one split per core and is returned untouched, so
-    this costs no shuffle at scale.
+    A Parquet row group is read by one task.  For a small table stored as one
+    row group, ``partitions`` spreads the rows over that many tasks, at the
+    price of a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return df.repartition(partitions) if partitions else df
 
 
-def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reviews(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """The batch review corpus: one row per exported review, repeats included."""
-    return read_table(spark, tables_dir, "reviews")
+    return read_table(spark, tables_dir, "reviews", partitions)
 
 
 def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

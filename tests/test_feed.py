@@ -133,3 +133,12 @@ def test_doc_ids_two_level_prefix_sum_across_partitions(spark):
     for parts in (1, 3, 7):
         got = {(r.file_name, r.line_no): r.doc_id for r in FD.assign_doc_ids(lines.repartition(5), parts).collect()}
         assert got == want
+
+
+def test_a_repeated_key_parses_and_its_last_value_counts(spark):
+    # Made-up feed lines.
+    lines = ['{"reviewerID": "U1", "asin": "P1", "category": "Toys", "category": "Music"}', '{"category": "Toys"} x']
+    df = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no long, landed_at timestamp, line string")
+    got = {r.line_no: (r.malformed, r.category) for r in FD.feed_scan(df).collect()}
+    assert got == {0: (False, "Music"), 1: (True, None)}

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termsift.operators import classify as CL
+from termsift.operators import joint_svm as JS
 from termsift.plans import classifier_workflows as W
 from termsift.sources import corpus as C
 
@@ -29,7 +32,7 @@ def small_corpus(spark):
 def test_tune_picks_the_best_mean_and_reports_every_split(spark, small_corpus):
     docs, stop = small_corpus
     grid = [(0.01, True, 5), (1.0, False, 5)]
-    result = W.tune(docs, stop, budgets=(12, 6), grid=grid, num_folds=2, ovr_parallelism=3)
+    result = W.tune(docs, stop, budgets=(12, 6), grid=grid, num_folds=2)
     cv = result.cv.collect()
     assert {(r.n_features, r.fold) for r in cv} == {(k, f) for k in (12, 6) for f in (0, 1)}
     assert all(0.0 <= r.f1 <= 1.0 for r in cv)
@@ -61,3 +64,31 @@ def test_folds_cover_training_split_only(spark, small_corpus):
     assert folds.select("review_id").subtract(train).count() == 0
     assert folds.count() == train.count()
     assert {r.fold for r in folds.collect()} <= set(range(5))
+
+
+def test_joint_models_match_single_fits(spark, small_corpus):
+    docs, stop = small_corpus
+    fitted = CL.fit_features(docs, CL.FeatureSpec(preset="delimited", stopwords=stop, num_features=8), (8,))
+    matrix = CL.training_matrix(docs, fitted, 8)
+    settings = [(0.01, True, 40), (0.1, False, 40)]
+    joint = JS.fit_joint(JS.blocks(matrix), 8, 3, settings)
+    rows = matrix.collect()
+    x, y = np.array([r.features.toArray() for r in rows]), np.array([r.label for r in rows])
+    deviation = x.std(0, ddof=1)
+
+    def objective(w, b, category, reg, std):
+        loss = np.maximum(0, 1 - np.where(y == category, 1, -1) * (x @ w + b)).mean()
+        return loss + reg / 2 * ((w * deviation if std else w) ** 2).sum()
+
+    for s, (reg, std, it) in enumerate(settings):
+        for category in (0, 2):
+            binary = matrix.withColumn("label", (F.col("label") == category).cast("double"))
+            single = CL.svm(reg, it, std).fit(binary)
+            mine = objective(joint.weights[s, category, :-1], joint.weights[s, category, -1], category, reg, std)
+            theirs = objective(single.coefficients.toArray(), single.intercept, category, reg, std)
+            assert mine <= theirs * 1.02 + 1e-3
+
+
+def test_weighted_f1_of_a_known_table():
+    # Three true categories, of which nothing predicts the last.
+    assert JS.weighted_f1(np.array([[3, 1], [0, 4], [2, 0]])) == pytest.approx((4 * 6 / 9 + 4 * 8 / 9) / 10)
