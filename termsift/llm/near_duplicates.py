@@ -8,12 +8,13 @@ and a banded alignment of their shingles decides.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.llm import hashing
@@ -113,34 +114,81 @@ def _shingle_table(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _aligned(pairs: DataFrame, table: DataFrame, least: float) -> DataFrame:
-    """``pairs`` (``a``, ``b``) whose texts align with at least the given similarity."""
+def telling_shingles(text: np.ndarray, hub: np.ndarray, least: float) -> np.ndarray:
+    """So many of a text's shingles that any text of the given similarity shares at least one of them.
+
+    They are the first ones of an order that all texts compared with one hub have in common: shingles that the hub
+    lacks come first, so what a whole bucket shares comes last and is seldom among them.
+    """
+    keep = len(text) - math.ceil(least * len(text) - 1e-9) + 1
+    return text[np.lexsort((text, np.isin(text, hub)))][:keep]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [aligned_similarity(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), least)
-                     for x, y in zip(batch.column("x"), batch.column("y"))]
-            result = pa.record_batch([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())],
-                                     names=["a", "b", "similarity"])
-            yield result.filter(pa.array([s >= least - 1e-9 for s in found], pa.bool_()))
 
+def _with_shingles(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return (pairs.join(table.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(table.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long, similarity double"))
+            .select("a", "b", "x", "y"))
+
+
+def _compare(pairs: DataFrame, table: DataFrame, least: float, telling: bool) -> DataFrame:
+    """Whether the texts of each pair (``a``, ``b``) are ``linked``: they align with at least the given similarity.
+
+    ``n`` counts the shingles of ``a``; with ``telling``, a column of that name has those that tell it from hub ``b``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, sizes, marks = [], [], []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)
+                linked.append(aligned_similarity(x, y, least) >= least - 1e-9)
+                sizes.append(len(x))
+                marks.append(telling_shingles(x, y, least).view(np.int32) if telling else None)
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()),
+                                   pa.array(sizes, pa.int32()), pa.array(marks, pa.list_(pa.int32()))],
+                                  names=["a", "b", "linked", "n", "telling"])
 
+    return _with_shingles(pairs, table).mapInArrow(run, "a long, b long, linked boolean, n int, telling array<int>")
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, minima: int = 3,
-                    hubs: int = 4) -> DataFrame:
+
+def _open_marks(compared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Telling shingles that texts of different classes share under one hub.
+
+    ``left`` counts the shingles from this one on: no more can be shared by two texts that first meet here.
+    """
+    marks = (compared.join(classes, compared["a"] == classes["node"], "left")
+             .select(F.coalesce("component", "a").alias("class"), F.col("a").alias("id"), "b", "n",
+                     F.posexplode("telling").alias("at", "shingle"))
+             .select(F.xxhash64("b", "shingle").alias("mark"), "class", "id", "n", (F.col("n") - F.col("at")).alias("left")))
+    shared = (marks.groupBy("mark").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+              .filter("low < high").select("mark"))
+    return marks.join(shared, "mark", "left_semi")
+
+
+def _pairs_between_classes(marks: DataFrame, least: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts from different classes that may reach the similarity."""
+    classes = marks.select("mark", "class").distinct()
+    # Classes meet before their texts do, so the copies within one class are never paired.
+    meetings = classes.join(classes.withColumnRenamed("class", "other"), "mark").filter(F.col("class") < F.col("other"))
+    left = marks.join(meetings, ["mark", "class"]).select(
+        "mark", "other", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
+    right = marks.select("mark", F.col("class").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"),
+                         F.col("left").alias("left_b"))
+    enough = F.least("left_a", "left_b") >= least / (1 + least) * (F.col("n_a") + F.col("n_b")) - 1e-6
+    return left.join(right, ["mark", "other"]).filter(enough).select("a", "b").distinct()
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, minima: int = 3) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its near-duplicate class.
 
     Classes are the connected groups of texts that share ``similarity`` of their five-word shingles in common order.
     At that similarity two texts have no sketch value in common with a probability of 1 in 100,000; more alike
     texts, less.  Texts equal but for letter case and white space are one text from the start.
 
-    Texts with a value in common form a bucket, of any size.  All are aligned with its most central text, the one
-    whose values are the most common: copies of one original meet it there.  Those without a match try the
-    next ``hubs`` central texts, and so on, until a round links nobody; so the work stays in proportion to the
-    buckets' sizes, no task needs a whole bucket, and none is cut short.
+    Texts with a value in common form a bucket, of any size.  All are aligned with its hub, the text whose values are
+    the most common: copies of one original meet it there.  Texts of a bucket that are still in different classes are
+    then aligned if they share enough telling shingles (see ``telling_shingles``), which similar texts always do.  So
+    no link between classes is lost, no task needs a whole bucket, and copies are never paired with each other.
 
     Null and empty texts are in a class of their own.  Rows with one ``doc_id`` are one document with several
     versions.  A null ``doc_id`` gets the class of its equal texts, if any.  An empty table gives no rows.
@@ -164,26 +212,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, m
     table = saved(_shingle_table(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(
         members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")).dropDuplicates(["doc_id"]), "shingles")
 
-    ranked = members.withColumn("rank", F.row_number().over(
-        Window.partitionBy("bucket").orderBy(F.desc("central"), "id")))
-    links, waiting, last, step = None, members, 0, 1
-    while True:
-        tried = ranked.filter((F.col("rank") <= last + step)).filter(F.col("rank") > last).select(
-            "bucket", F.col("id").alias("hub"))
-        pairs = (waiting.join(tried, "bucket").filter("id != hub")
-                 .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
-        found = saved(_aligned(pairs, table, similarity), f"links-{last}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        waiting = members.join(linked, "id", "left_anti")
-        last, step = last + step, hubs
-    owners = texts.select("print", "id")
-    if links is not None:
-        classes = connected_components(links)
-        owners = owners.join(classes, owners["id"] == classes["node"], "left").select(
-            "print", F.coalesce("component", "id").alias("id"))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("hub")).select(
+        "bucket", (-F.col("hub.col2")).alias("b"))
+    with_hub = members.join(hubs, "bucket").select(F.col("id").alias("a"), "b").filter("a != b").distinct()
+    compared = saved(_compare(with_hub, table, similarity, telling=True), "compared")
+    classes = connected_components(compared.filter("linked"))
+    marks = saved(_open_marks(compared, classes), "marks")
+    found = saved(_compare(_pairs_between_classes(marks, similarity), table, similarity, telling=False)
+                  .filter("linked").select("a", "b"), "links")
+    if not found.isEmpty():
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+    owners = texts.select("print", "id").join(classes, F.col("id") == F.col("node"), "left").select(
+        "print", F.coalesce("component", "id").alias("id"))
     return sketched.join(owners, "print", "left").select("doc_id", F.col("id").alias("class_id"))
 
 
