@@ -17,11 +17,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 MEMORY = 10
-BLOCK_ROWS = 512
+BLOCK_ROWS = 128
 
 
 def blocks(matrix: DataFrame) -> RDD:
-    """Rows ``(label, features)`` as blocks ``(labels, row of each value, column of each value, values)``."""
+    """Rows ``(label, features)`` as blocks ``(labels, features in use, row and column of each value, values)``.
+
+    A solver passes over them a hundred times, so few partitions are dealt out to all cores first.
+    """
 
     def pack(rows: Iterator) -> Iterator[tuple]:
         held = []
@@ -33,23 +36,28 @@ def blocks(matrix: DataFrame) -> RDD:
         if held:
             yield _packed(held)
 
-    return matrix.select("label", "features").rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+    packed = matrix.select("label", "features").rdd.mapPartitions(pack)
+    cores = packed.context.defaultParallelism
+    if packed.getNumPartitions() < cores:
+        packed = packed.zipWithIndex().map(lambda b: (b[1], b[0])).partitionBy(cores).values()
+    return packed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _packed(rows: list) -> tuple:
     vectors = [r.features for r in rows]
     columns = [v.indices if hasattr(v, "indices") else np.arange(len(v)) for v in vectors]
-    return (np.array([r.label for r in rows], np.int32), np.repeat(np.arange(len(rows)), [len(c) for c in columns]),
-            np.concatenate(columns), np.concatenate([v.values for v in vectors]))
+    used, at = np.unique(np.concatenate(columns).astype(np.int64), return_inverse=True)
+    return (np.array([r.label for r in rows], np.int32), used, np.repeat(np.arange(len(rows)), [len(c) for c in columns]),
+            at, np.concatenate([v.values for v in vectors]))
 
 
-def _dense(block: tuple, width: int) -> np.ndarray:
-    """Feature values of a block with a column of ones for the intercept."""
-    labels, rows, columns, values = block
-    x = np.zeros((len(labels), width + 1))
-    x[rows, columns] = values
+def _dense(block: tuple, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the features that a block uses and a column of ones for the intercept; and the columns' numbers."""
+    labels, used, rows, at, values = block
+    x = np.zeros((len(labels), len(used) + 1))
+    x[rows, at] = values
     x[:, -1] = 1
-    return x
+    return x, np.append(used, width)
 
 
 def _sums(data: RDD, step) -> list[np.ndarray]:
@@ -78,9 +86,9 @@ class JointModels:
         shared = data.context.broadcast(self.weights)
 
         def count(block: tuple) -> list[np.ndarray]:
-            x, out = _dense(block, width - 1), np.zeros((settings, categories + 1, categories), np.int64)
+            (x, used), out = _dense(block, width - 1), np.zeros((settings, categories + 1, categories), np.int64)
             for s, w in enumerate(shared.value):
-                np.add.at(out[s], (block[0], (x @ w.T).argmax(1)), 1)
+                np.add.at(out[s], (block[0], (x @ w[:, used].T).argmax(1)), 1)
             return [out]
 
         return _sums(data, count)[0]
@@ -93,76 +101,90 @@ def fit_joint(data: RDD, width: int, categories: int, settings: list[tuple[float
     Settings that differ only in ``max_iter`` are one fit, read off after fewer steps.
     """
     kinds = sorted({(reg, std) for reg, std, _ in settings})
-    stops = {kind: sorted({it for reg, std, it in settings if (reg, std) == kind}) for kind in kinds}
-    last = np.repeat([stops[kind][-1] for kind in kinds], categories)
+    last = np.repeat([max(it for reg, std, it in settings if (reg, std) == kind) for kind in kinds], categories)
     models = len(last)
 
     def moments(block: tuple) -> list[np.ndarray]:
-        _, _, columns, values = block
+        _, used, _, at, values = block
+        columns = used[at]
         return [np.array([len(block[0])]), np.bincount(columns, values, width), np.bincount(columns, values ** 2, width)]
 
-    n, first, second = _sums(data, moments)
-    deviation = np.sqrt(np.maximum(0, second - first ** 2 / n) / max(1, n[0] - 1))
+    n, total, squares = _sums(data, moments)
+    deviation = np.sqrt(np.maximum(0, squares - total ** 2 / n) / max(1, n[0] - 1))
     scale = np.append(np.divide(1, deviation, out=np.zeros(width), where=deviation > 0), 1)
     penalty = np.repeat([reg * (np.ones(width + 1) if std else scale ** 2) for reg, std in kinds], categories, axis=0)
     penalty[:, -1] = 0
 
-    def evaluate(w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(w: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Objective and gradient of the models ``at``, whose weights are ``w``."""
         shared = data.context.broadcast(w * scale)
+        category = at % categories
 
         def gradient(block: tuple) -> list[np.ndarray]:
-            x = _dense(block, width)
-            sign = np.where(block[0][:, None] == np.arange(categories), 1.0, -1.0)
-            sign = np.tile(sign, len(kinds))
-            slack = 1 - sign * (x @ shared.value.T)
+            x, used = _dense(block, width)
+            sign = np.where(block[0][:, None] == category, 1.0, -1.0)
+            slack = 1 - sign * (x @ shared.value[:, used].T)
             active = slack > 0
-            return [np.where(active, slack, 0).sum(0), -(sign * active).T @ x]
+            slope = np.zeros_like(shared.value)
+            slope[:, used] = -(sign * active).T @ x
+            return [np.where(active, slack, 0).sum(0), slope]
 
         loss, slope = _sums(data, gradient)
         shared.destroy()
-        return loss / n + (penalty * w * w).sum(1) / 2, slope * scale / n + penalty * w
+        return loss / n + (penalty[at] * w * w).sum(1) / 2, slope * scale / n + penalty[at] * w
 
     w = np.zeros((models, width + 1))
-    value, slope = evaluate(w)
+    value, slope = evaluate(w, np.arange(models))
     moved, turned = np.zeros((2, MEMORY, models, width + 1))
     curve = np.zeros((MEMORY, models))
     direction, step = -slope, 1 / np.maximum(1, np.linalg.norm(slope, axis=1))
     done, tries = np.zeros(models, int), np.zeros(models, int)
     open_ = np.ones(models, bool)
-    saved = {(kind, it): np.zeros((categories, width + 1)) for kind in kinds for it in stops[kind]}
+    stopped = {it: np.zeros_like(w) for _, _, it in settings}  # the weights after so many steps
+    newest = 0
     while open_.any():
-        there = np.where(open_[:, None], w + step[:, None] * direction, w)
-        new_value, new_slope = evaluate(there)
-        better = open_ & (new_value <= value + 1e-4 * step * (slope * direction).sum(1))
-        s, y = there - w, new_slope - slope
-        sy = (s * y).sum(1)
-        moved[:, better] = np.concatenate([moved[1:, better], s[None, better]])
-        turned[:, better] = np.concatenate([turned[1:, better], y[None, better]])
-        curve[:, better] = np.concatenate([curve[1:, better], np.divide(
-            1, sy, out=np.zeros(models), where=sy > 1e-12)[None, better]])
-        gained = np.abs(value - new_value) / np.maximum(np.abs(value), 1e-12)
-        w[better], value[better], slope[better] = there[better], new_value[better], new_slope[better]
-        done += better
-        tries = np.where(better, 0, tries + 1)
-        step = np.where(better, 1.0, step / 2)
-        direction = np.where(better[:, None], _newton(slope, moved, turned, curve), direction)
-        open_ &= ~(better & (gained < tolerance)) & (tries < 20) & (done < last)
-        for (kind, it), kept in saved.items():
-            at = slice(kinds.index(kind) * categories, (kinds.index(kind) + 1) * categories)
-            early = done[at] <= it  # still before this stop, or just at it
-            kept[early] = w[at][early]
-    return JointModels(np.array([saved[(reg, std), it] * scale for reg, std, it in settings]))
-
-
-def _newton(slope: np.ndarray, moved: np.ndarray, turned: np.ndarray, curve: np.ndarray) -> np.ndarray:
-    """L-BFGS directions of all models from their last moves; entries with zero ``curve`` are skipped."""
+        at = np.flatnonzero(open_)  # models that are done cost nothing more
+        there = w[at] + step[at, None] * direction[at]
+        new_value, new_slope = evaluate(there, at)
+        good = new_value <= value[at] + 1e-4 * step[at] * (slope[at] * direction[at]).sum(1)
+        better = at[good]
+        there, new_value, new_slope = there[good], new_value[good], new_slope[good]
+        newest = (newest + 1) % MEMORY
+        curve[newest] = 0
+        moved[newest, better], turned[newest, better] = there - w[better], new_slope - slope[better]
+        sy = (moved[newest, better] * turned[newest, better]).sum(1)
+        curve[newest, better] = np.divide(1, sy, out=np.zeros(len(sy)), where=sy > 1e-12)
+        gained = np.abs(value[better] - new_value) / np.maximum(np.abs(value[better]), 1e-12)
+        w[better], value[better], slope[better] = there, new_value, new_slope
+        done[better] += 1
+        tries[at] += 1
+        tries[better] = 0
+        step[at] /= 2
+        step[better] = 1.0
+        recent = [(newest - k) % MEMORY for k in range(MEMORY)]
+        direction[better] = _newton(new_slope, [(moved[k, better], turned[k, better], curve[k, better]) for k in recent])
+        open_[better[gained < tolerance]] = False
+        open_ &= (tries < 20) & (done < last)
+        for it, kept in stopped.items():
+            reached = better[done[better] == it]
+            kept[reached] = w[reached]
+    for it, kept in stopped.items():
+        kept[done < it] = w[done < it]
+    first = {kind: k * categories for k, kind in enumerate(kinds)}
+    return JointModels(np.array([stopped[it][first[reg, std]:first[reg, std] + categories] * scale
+                                 for reg, std, it in settings]))
+
+
+def _newton(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """L-BFGS directions of all models from their last moves, newest first; those with zero curvature are skipped."""
     q, shares = slope.copy(), []
-    for s, y, c in zip(moved[::-1], turned[::-1], curve[::-1]):
+    for s, y, c in moves:
         shares.append(c * (s * q).sum(1))
         q -= shares[-1][:, None] * y
-    length = (turned[-1] ** 2).sum(1) * curve[-1]
+    _, y, c = moves[0]
+    length = (y ** 2).sum(1) * c
     q *= np.divide(1, length, out=np.ones(len(q)), where=length > 0)[:, None]
-    for s, y, c, share in zip(moved, turned, curve, shares[::-1]):
+    for (s, y, c), share in zip(moves[::-1], shares[::-1]):
         q += (share - c * (y * q).sum(1))[:, None] * s
     return -q
 

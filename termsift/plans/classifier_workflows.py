@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -201,10 +202,14 @@ def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_
     train = (docs.where(F.col("split") == "train").withColumn("fold", C.fold_of(F.col("review_id"), seed, num_folds))
              .checkpoint())
     rows = []
-    for fold in range(num_folds):
-        for k, gi, f1 in _fold_scores(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold),
-                                      stopwords, budgets, grid):
-            rows.append((k, gi, fold, float(f1)))
+
+    def scores(fold: int) -> list[tuple]:
+        return _fold_scores(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold), stopwords, budgets, grid)
+
+    # A solver waits for each pass over the data; folds side by side fill those gaps.
+    with ThreadPoolExecutor(num_folds) as pool:
+        for fold, found in enumerate(pool.map(scores, range(num_folds))):
+            rows += [(k, gi, fold, float(f1)) for k, gi, f1 in found]
     cv = (spark.createDataFrame(rows, "n_features int, grid_index int, fold int, f1 double")
           .join(_grid_frame(spark), "grid_index"))
     means = {}
