@@ -82,9 +82,12 @@ def test_toxicity_of_unseen_documents(tables, odd):
     docs, labels, held_out = tables
     marks = labels.filter(~held_out).withColumn("junk", 1 - F.col("quality"))
     chain = toxicity.train(docs, marks, ["junk", "toxic"])
-    seen = toxicity.score(docs, chain).withColumnRenamed("toxic", "p").join(labels.filter(held_out), "doc_id").toPandas()
+    seen = toxicity.score(docs, chain).withColumnRenamed("toxic", "p").join(labels.filter(held_out), "doc_id")
+    seen = seen.join(docs.select("doc_id", "lang").dropDuplicates(["doc_id"]), "doc_id").toPandas()
     flagged = seen.p >= 0.5
     assert flagged[seen.toxic == 1].mean() > 0.7 and flagged[seen.toxic == 0].mean() < 0.01
+    found = flagged[seen.toxic == 1].groupby(seen.lang).agg(["sum", "count"])
+    assert len(found) == 4 and (found["sum"] > 0.6 * found["count"]).all()
     assert toxicity.score(odd, chain).count() == len(ODD)
 
 
