@@ -73,16 +73,9 @@ def rake(cells: list[tuple], targets: list[dict[str, float]], rounds: int = 200,
     return weight
 
 
-def inclusion(weights: np.ndarray, tokens: np.ndarray, budget: float) -> np.ndarray:
-    """Expected copies of each cell's documents such that a ``budget`` share of the tokens is expected in a sample.
-
-    Copies are proportional to the weights.  A document is sampled once at most, so above 1 its probability is 1.
-    """
-    low, high = 0.0, 1e9
-    for _ in range(100):
-        scale = (low + high) / 2
-        low, high = (scale, high) if (np.minimum(1, scale * weights) * tokens).sum() < budget * tokens.sum() else (low, scale)
-    return high * weights
+def _draw(doc_id: Column, seed: int) -> Column:
+    """A number from 0 to 1 that only depends on the id and the seed."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
 
 
 def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exponent: float = 0.7,
@@ -96,11 +89,11 @@ def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
     the rest count as one, so the table of cells that reaches the driver is bounded.  Nulls are a value of their
     own (``""``).  ``topic`` is taken from the text's form when ``docs`` has no such column.
 
-    ``weight`` is the cell's raked factor.  Probabilities are proportional to it, up to 1, at the scale at which a
-    ``budget`` share of all tokens is expected in the sample.  ``copies`` is how often training should use a sampled
-    document for the mix to meet its targets: above 1 where the corpus has too little of a cell.  A document is
-    ``sampled`` when a hash of its id and ``seed`` falls below the probability, so repeated rows share their fate and
-    reruns agree.  An empty table gives no rows.
+    ``weight`` is the cell's raked factor.  Times ``budget``, it is how often a document is expected in the sample,
+    which so has that share of all tokens.  Up to 1 this is the ``probability``; above, where the corpus has too little
+    of a cell, ``copies`` says how often training should use the document.  A document is ``sampled`` when a hash of its
+    id and ``seed`` falls below the probability, so repeated rows share their fate and reruns agree.  An empty table
+    gives no rows.
     """
     keys = {m: F.coalesce(docs[m].cast("string") if m in docs.columns else
                           text_topic(docs["text"]) if m == "topic" else F.lit(None), F.lit("")) for m in MARGINS}
@@ -121,13 +114,13 @@ def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
         {v: sum(c[-1] for c in cells if c[k] == v) for v in {c[k] for c in cells}}, exponent)
         for k, m in enumerate(MARGINS)]
     weights = rake(cells, goals)
-    copies = inclusion(weights, np.array([c[-1] for c in cells], dtype=float), budget)
+    copies = budget * weights
     table = docs.sparkSession.createDataFrame(
         [(*c[:-1], float(w), min(1.0, float(n)), max(1.0, float(n))) for c, w, n in zip(cells, weights, copies)],
         "source string, lang string, topic string, weight double, probability double, copies double")
     table = table.select(F.struct(*MARGINS).alias("_cell"), "weight", "probability", "copies")
     joined = keyed.withColumn("_cell", F.struct(*cell("mix.{}"))).join(F.broadcast(table), "_cell", "left")
-    draw = F.pmod(F.xxhash64(F.col("row.doc_id"), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    draw = _draw(F.col("row.doc_id"), seed)
     return joined.select("row", F.struct(
         *[F.col(f"mix.{m}").alias(m) for m in MARGINS], F.col("mix.tokens").alias("tokens"), F.col("weight"),
         F.col("probability"), (draw < F.col("probability")).alias("sampled"), F.col("copies")).alias("mix"))
@@ -138,6 +131,12 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     return _mixed(docs, **options).select("row.doc_id", "mix.*")
 
 
-def sample_mix(docs: DataFrame, **options) -> DataFrame:
-    """The sampled documents with their columns unchanged; the options are those of ``_mixed``."""
-    return _mixed(docs, **options).filter("mix.sampled").select("row.*")
+def sample_mix(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
+    """The sampled documents with their columns unchanged; the options are those of ``_mixed``.
+
+    Each comes as often as its ``copies`` say; a fraction is one more copy for that share of the documents.
+    """
+    whole = F.floor("mix.copies")
+    more = (_draw(F.col("row.doc_id"), seed) < F.col("mix.copies") - whole).cast("int")
+    times = F.sequence(F.lit(1), (whole + more).cast("int"))
+    return _mixed(docs, seed=seed, **options).filter("mix.sampled").select("row", F.explode(times)).select("row.*")

@@ -105,6 +105,15 @@ def test_raked_weights_meet_the_margins(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_sample_meets_the_target_shares(spark):
+    rows = [(k, "word " * 20, "small" if k % 50 == 0 else "big", "en", "x") for k in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    kept = mixing.sample_mix(docs, targets={"source": {"small": 0.15, "big": 0.85}})
+    sizes = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
+    assert sizes["small"] / sum(sizes.values()) == pytest.approx(0.15, abs=0.01)
+    assert sum(sizes.values()) == pytest.approx(9000, rel=0.02)
+
+
 def test_nearest_vectors_against_all_distances(spark):
     rng = np.random.default_rng(6)
     x = np.repeat(rng.normal(size=(60, 16)), 25, axis=0) + rng.normal(size=(1500, 16)) * 0.3
