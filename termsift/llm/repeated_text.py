@@ -63,7 +63,9 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                                     + (found - left).astype(np.uint64)))
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(places), np.concatenate(names).view(np.int64), np.concatenate(contexts).view(np.int64)
+    # Strings on either side of a slice's edge can share an anchor, which both slices find.
+    place, at = np.unique(np.concatenate(places), return_index=True)
+    return place, np.concatenate(names)[at].view(np.int64), np.concatenate(contexts)[at].view(np.int64)
 
 
 def _classes(group: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

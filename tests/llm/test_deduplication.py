@@ -107,3 +107,9 @@ def test_the_first_of_several_passages_stays(spark):
     assert got[0] == own[0] + passage
     # A few bytes before the passage can agree by chance.
     assert all(own[k].startswith(got[k]) and len(got[k]) > 290 for k in (1, 2))
+
+
+def test_long_unique_text_stays_whole(spark):
+    text = np.random.default_rng(3).bytes(4_500_000).hex()
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert repeated_text.remove_repeats(docs, keep_first=False).first().cut.n_removed == 0
