@@ -9,12 +9,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termsift.session import run_dir
+
 MARGINS = ("source", "lang", "topic")
-OTHER = "(other)"
 
 #: Text forms that stand in for topics when documents carry none, with strings that show them; the first match counts.
 TOPIC_MARKS = {
@@ -37,40 +37,45 @@ def n_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / 4).cast("long") + 1
 
 
-def tempered_shares(totals: dict[str, float], exponent: float) -> dict[str, float]:
-    """Target shares proportional to each value's size to the ``exponent``: below 1, small values gain."""
-    raised = {k: v ** exponent for k, v in totals.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
-
-
-def rake(cells: list[tuple], targets: list[dict[str, float]], rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
-    """Weight factor of each cell such that the weighted cells meet every margin's target shares.
-
-    ``cells`` are ``(value per margin..., tokens)``; ``targets`` has one dict of shares per margin.  A value
-    without a target keeps the share it has.  Targets that no cell can serve are spread over the others.
+def _with_goal(cells: DataFrame, margin: str, target: dict[str, float] | float) -> DataFrame:
+    """``cells`` with the tokens that all cells of the same value should have together, as ``goal_<margin>``."""
+    sizes = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("has"))
+    if isinstance(target, dict):
+        shares = cells.sparkSession.createDataFrame(list(target.items()), f"{margin} string, share double")
+        sizes = sizes.join(shares, margin, "left")
+        given, free = sizes.agg(F.sum("share"), F.sum(F.when(F.col("share").isNotNull(), F.col("has")))).first()
+        goal = F.coalesce(F.col("share") * F.lit(free / given), F.col("has")) if given else F.col("has")
+    else:
+        goal = F.pow("has", F.lit(target))
+    sizes = sizes.select(margin, "has", goal.alias("goal"))
+    total, goals = sizes.agg(F.sum("has"), F.sum("goal")).first()
+    scale = total / goals if goals else 0.0
+    return cells.join(sizes.select(margin, (F.col("goal") * F.lit(scale)).alias(f"goal_{margin}")), margin)
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds: int = 200,
+         tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with a factor ``weight`` each, such that the weighted cells meet every margin's target shares.
+
+    ``cells`` has ``tokens`` and a column per margin.  A target is a dict of shares, or an exponent: shares are then
+    proportional to each value's size raised to it, so that below 1 small values gain.  A value missing from a dict
+    keeps the share it has.  Targets that no cell can serve are spread over the others.
     """
-    if not cells:
-        return np.zeros(0)
-    tokens = np.array([c[-1] for c in cells], dtype=float)
-    total = tokens.sum()
-    margins = []
-    for k, target in enumerate(targets):
-        values = sorted({c[k] for c in cells})
-        index = np.array([values.index(c[k]) for c in cells])
-        has = np.bincount(index, tokens) / total
-        free = max(0.0, 1 - sum(has[i] for i, v in enumerate(values) if v not in target))
-        given = sum(target.get(v, 0) for v in values)
-        goal = np.array([target[v] / given * free if v in target and given else has[i] for i, v in enumerate(values)])
-        margins.append((index, goal / goal.sum() * total))
-    weight = np.ones(len(cells))
+    columns = cells.columns
+    for margin, target in targets.items():
+        cells = _with_goal(cells, margin, target)
+    cells = cells.withColumn("weight", F.lit(1.0)).checkpoint()
     for _ in range(rounds):
-        before = weight.copy()
-        for index, goal in margins:
-            now = np.bincount(index, weight * tokens, minlength=len(goal))
-            weight *= np.divide(goal, now, out=np.zeros_like(goal), where=now > 0)[index]
-        if np.abs(weight - before).max() <= tolerance * weight.max():
+        cells = cells.withColumn("before", F.col("weight"))
+        for margin in targets:
+            now = cells.groupBy(margin).agg(F.sum(F.col("weight") * F.col("tokens")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"goal_{margin}") / F.col("now")).otherwise(0.0)
+            cells = cells.join(now, margin).withColumn("weight", F.col("weight") * factor).drop("now").checkpoint()
+        change, largest = cells.agg(F.max(F.abs(F.col("weight") - F.col("before"))), F.max("weight")).first()
+        cells = cells.drop("before")
+        if change is None or change <= tolerance * largest:
             break
-    return weight
+    return cells.select(*columns, "weight")
 
 
 def _draw(doc_id: Column, seed: int) -> Column:
@@ -79,15 +84,14 @@ def _draw(doc_id: Column, seed: int) -> Column:
 
 
 def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, exponent: float = 0.7,
-        budget: float = 0.9, most_common: int = 1000, seed: int = 1) -> DataFrame:
+        budget: float = 0.9, seed: int = 1) -> DataFrame:
     """Every document as a struct ``row``, and its sampling decision as a struct ``mix``.
 
     Its fields: ``source``, ``lang``, ``topic`` and ``tokens``; ``weight``, ``probability``, ``sampled``, ``copies``.
 
-    ``targets`` maps ``source``, ``lang`` and ``topic`` to shares of tokens; a margin without targets gets
-    ``tempered_shares`` of its own sizes.  In each margin the ``most_common`` values by tokens are told apart and
-    the rest count as one, so the table of cells that reaches the driver is bounded.  Nulls are a value of their
-    own (``""``).  ``topic`` is taken from the text's form when ``docs`` has no such column.
+    ``targets`` maps ``source``, ``lang`` and ``topic`` to shares of tokens; in a margin without targets, shares are
+    proportional to each value's size raised to ``exponent``.  Nulls are a value of their own (``""``).  ``topic`` is
+    taken from the text's form when ``docs`` has no such column.
 
     ``weight`` is the cell's raked factor.  Times ``budget``, it is how often a document is expected in the sample,
     which so has that share of all tokens.  Up to 1 this is the ``probability``; above, where the corpus has too little
@@ -99,27 +103,17 @@ def _mixed(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                           text_topic(docs["text"]) if m == "topic" else F.lit(None), F.lit("")) for m in MARGINS}
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.struct(
         *[v.alias(k) for k, v in keys.items()], n_tokens(docs["text"]).alias("tokens")).alias("mix"))
-    # One pass over the texts; margins and cells are counted from its sums.
-    counts = (keyed.groupBy(*[F.col(f"mix.{m}").alias(m) for m in MARGINS]).agg(F.sum("mix.tokens").alias("n"))
-              .checkpoint())
-    common = {m: [r[0] for r in counts.groupBy(m).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), m)
-                  .limit(most_common).collect()] for m in MARGINS}
-
-    def cell(column: str) -> list[Column]:
-        return [F.when(F.col(column.format(m)).isin(common[m]), F.col(column.format(m))).otherwise(F.lit(OTHER)).alias(m)
-                for m in MARGINS]
-
-    cells = [tuple(r) for r in counts.groupBy(*cell("{}")).agg(F.sum("n").alias("n")).orderBy(*MARGINS).collect()]
-    goals = [(targets or {}).get(m) or tempered_shares(
-        {v: sum(c[-1] for c in cells if c[k] == v) for v in {c[k] for c in cells}}, exponent)
-        for k, m in enumerate(MARGINS)]
-    weights = rake(cells, goals)
-    copies = budget * weights
-    table = docs.sparkSession.createDataFrame(
-        [(*c[:-1], float(w), min(1.0, float(n)), max(1.0, float(n))) for c, w, n in zip(cells, weights, copies)],
-        "source string, lang string, topic string, weight double, probability double, copies double")
-    table = table.select(F.struct(*MARGINS).alias("_cell"), "weight", "probability", "copies")
-    joined = keyed.withColumn("_cell", F.struct(*cell("mix.{}"))).join(F.broadcast(table), "_cell", "left")
+    # One pass over the texts; margins are counted from the cells' sums.
+    cells = (keyed.groupBy(*[F.col(f"mix.{m}").alias(m) for m in MARGINS]).agg(F.sum("mix.tokens").alias("tokens"))
+             .checkpoint())
+    # Read back from files, the table has a known size, by which Spark chooses the join.
+    path = run_dir(docs.sparkSession, "mix")
+    expected = F.col("weight") * budget
+    rake(cells, {m: (targets or {}).get(m) or exponent for m in MARGINS}).select(
+        F.struct(*MARGINS).alias("_cell"), "weight", F.least(F.lit(1.0), expected).alias("probability"),
+        F.greatest(F.lit(1.0), expected).alias("copies")).coalesce(8).write.parquet(path)
+    joined = keyed.withColumn("_cell", F.struct(*[F.col(f"mix.{m}").alias(m) for m in MARGINS])).join(
+        docs.sparkSession.read.parquet(path), "_cell", "left")
     draw = _draw(F.col("row.doc_id"), seed)
     return joined.select("row", F.struct(
         *[F.col(f"mix.{m}").alias(m) for m in MARGINS], F.col("mix.tokens").alias("tokens"), F.col("weight"),

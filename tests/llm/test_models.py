@@ -93,9 +93,10 @@ def test_toxicity_of_unseen_documents(tables, odd):
 
 def test_raked_weights_meet_the_margins(spark):
     cells = [("a", "en", "x", 100), ("a", "fr", "y", 50), ("b", "en", "y", 10), ("b", "fr", "x", 40), ("c", "en", "x", 5)]
-    goals = [{"a": 0.5, "b": 0.5}, {"en": 0.7, "fr": 0.3}, {}]
-    weights = mixing.rake(cells, goals)
-    tokens = weights * [c[-1] for c in cells]
+    goals = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.7, "fr": 0.3}, "topic": {}}
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    weights = {r[:3]: r.weight for r in mixing.rake(table, goals).collect()}
+    tokens = np.array([weights[c[:3]] * c[-1] for c in cells])
     share = {v: sum(t for t, c in zip(tokens, cells) if v in c) / tokens.sum() for v in ("a", "c", "en", "x")}
     assert share == pytest.approx({"a": 0.5 * (1 - 5 / 205), "c": 5 / 205, "en": 0.7, "x": 145 / 205}, abs=1e-4)
     rows = [(k, "word " * 20, None if k % 7 == 0 else "big" if k % 7 < 6 else "small", "en", "x") for k in range(700)]
@@ -114,6 +115,14 @@ def test_sample_meets_the_target_shares(spark):
     assert sum(sizes.values()) == pytest.approx(9000, rel=0.02)
 
 
+def test_every_small_source_keeps_its_own_target(spark):
+    rows = [(k, "word " * 20, f"s{k}" if k < 1500 else "big", "en", "x") for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    weights = {r.source: r.weight for r in mixing.mix(docs, exponent=0.5).select("source", "weight").distinct().collect()}
+    assert len(weights) == 1501
+    assert weights["s7"] == weights["s1499"] == pytest.approx(6000 / (1500 + 4500 ** 0.5), rel=1e-4)
+
+
 def test_nearest_vectors_against_all_distances(spark):
     rng = np.random.default_rng(6)
     x = np.repeat(rng.normal(size=(60, 16)), 25, axis=0) + rng.normal(size=(1500, 16)) * 0.3
