@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import (
-    archive, language, mixing, near_duplicates, packing, passage_quality, quality_rules, repeated_text, toxicity,
-    vector_search)
+    archive, fill_in_middle, language, mixing, near_duplicates, packing, passage_quality, quality_rules, repeated_text,
+    toxicity, vector_search)
 from termsift.session import run_dir
 from termsift.sources.tables import table_path
 
@@ -97,3 +97,11 @@ def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that occur elsewhere too."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_text.remove_repeats(docs, keep_first=False).select("doc_id", "cut.*")
+
+
+def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document is cut for infilling, and digests of the rearranged text and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
