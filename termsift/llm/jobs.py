@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import (
-    archive, fill_in_middle, language, mixing, near_duplicates, packing, passage_quality, quality_rules, repeated_text,
-    toxicity, vector_search)
+    archive, fill_in_middle, fingerprints, language, mixing, near_duplicates, packing, passage_quality, quality_rules,
+    repeated_text, toxicity, vector_search)
 from termsift.session import run_dir
 from termsift.sources.tables import table_path
 
@@ -105,3 +105,9 @@ def rearrange_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
     restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document that close fingerprints lead to."""
+    found = fingerprints.fingerprint_classes(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
