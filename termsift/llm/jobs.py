@@ -5,12 +5,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import (
     archive, fill_in_middle, fingerprints, language, mixing, near_duplicates, packing, passage_quality, quality_rules,
-    repeated_text, toxicity, vector_search)
+    repeated_text, toxicity, vector_codes, vector_search)
 from termsift.session import run_dir
 from termsift.sources.tables import table_path
 
@@ -111,3 +113,16 @@ def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document that close fingerprints lead to."""
     found = fingerprints.fingerprint_classes(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error summed over its label, and a digest of the codebooks."""
+    encoded, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    path = run_dir(spark, "vector-codes")
+    encoded.write.parquet(path)
+    encoded = spark.read.parquet(path)
+    totals = encoded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    components = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    return encoded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
