@@ -37,9 +37,9 @@ def fingerprint(text: bytes | None) -> int:
     for at in range(0, shingles, SLICE):
         piece = words[at:at + SLICE + SHINGLE_WORDS - 1]
         joined = map(b" ".join, zip(*(piece[k:] for k in range(SHINGLE_WORDS)))) if shingles > 1 else [b" ".join(piece)]
-        hashes = np.array([xxhash.xxh64_intdigest(s, 42) for s in joined], "<u8")
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > shingles, bitorder="little").view("<i8")[0])
+        hashes = b"".join([xxhash.xxh64_digest(s, 42) for s in joined])
+        ones += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > shingles).tobytes(), "big", signed=True)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
