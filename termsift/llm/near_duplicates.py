@@ -8,13 +8,12 @@ and a banded alignment of their shingles decides.
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.llm import hashing
@@ -114,68 +113,74 @@ def _shingle_table(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def telling_shingles(text: np.ndarray, hub: np.ndarray, least: float) -> np.ndarray:
-    """So many of a text's shingles that any text of the given similarity shares at least one of them.
-
-    They are the first ones of an order that all texts compared with one hub have in common: shingles that the hub
-    lacks come first, so what a whole bucket shares comes last and is seldom among them.
-    """
-    keep = len(text) - math.ceil(least * len(text) - 1e-9) + 1
-    return text[np.lexsort((text, np.isin(text, hub)))][:keep]
-
-
 def _with_shingles(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return (pairs.join(table.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(table.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y"))
 
 
-def _compare(pairs: DataFrame, table: DataFrame, least: float, telling: bool) -> DataFrame:
+def _compare(pairs: DataFrame, table: DataFrame, least: float) -> DataFrame:
     """Whether the texts of each pair (``a``, ``b``) are ``linked``: they align with at least the given similarity.
 
-    ``n`` counts the shingles of ``a``; with ``telling``, a column of that name has those that tell it from hub ``b``.
+    ``n`` counts the shingles of ``a``, ``m`` those that ``b`` has too; ``own`` lists the others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, sizes, marks = [], [], []
+            linked, sizes, own = [], [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32)
                 linked.append(aligned_similarity(x, y, least) >= least - 1e-9)
                 sizes.append(len(x))
-                marks.append(telling_shingles(x, y, least).view(np.int32) if telling else None)
+                own.append(x[~np.isin(x, y)].view(np.int32))
+            shared = [n - len(o) for n, o in zip(sizes, own)]
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()),
-                                   pa.array(sizes, pa.int32()), pa.array(marks, pa.list_(pa.int32()))],
-                                  names=["a", "b", "linked", "n", "telling"])
+                                   pa.array(sizes, pa.int32()), pa.array(shared, pa.int32()),
+                                   pa.array(own, pa.list_(pa.int32()))], names=["a", "b", "linked", "n", "m", "own"])
+
+    return _with_shingles(pairs, table).mapInArrow(
+        run, "a long, b long, linked boolean, n int, m int, own array<int>")
 
-    return _with_shingles(pairs, table).mapInArrow(run, "a long, b long, linked boolean, n int, telling array<int>")
 
+def _pairs_between_classes(texts: DataFrame, least: float, saved: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts of one hub but different classes that may reach the similarity.
 
-def _open_marks(compared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Telling shingles that texts of different classes share under one hub.
+    ``texts`` has ``id``, its ``hub`` and ``class``, and what ``_compare`` found about it and the hub.  Texts this
+    similar share at least ``share`` of the sum of their sizes.  Two cases cover all of them:
 
-    ``left`` counts the shingles from this one on: no more can be shared by two texts that first meet here.
+    * They share a shingle that the hub lacks.  Such shingles come first in an order common to all texts of the hub,
+      the rarest first.  From the first common one on, both texts must still have enough shingles ``left``.  What many
+      texts have in common comes so late in the order that it seldom brings two of them together.
+    * All they share is in the hub.  Then both must share enough with the hub, which depends on sizes alone.  At least
+      one of them isn't linked to the hub, or they would be in one class.
     """
-    marks = (compared.join(classes, compared["a"] == classes["node"], "left")
-             .select(F.coalesce("component", "a").alias("class"), F.col("a").alias("id"), "b", "n",
-                     F.posexplode("telling").alias("at", "shingle"))
-             .select(F.xxhash64("b", "shingle").alias("mark"), "class", "id", "n", (F.col("n") - F.col("at")).alias("left")))
-    shared = (marks.groupBy("mark").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-              .filter("low < high").select("mark"))
-    return marks.join(shared, "mark", "left_semi")
-
-
-def _pairs_between_classes(marks: DataFrame, least: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of texts from different classes that may reach the similarity."""
-    classes = marks.select("mark", "class").distinct()
-    # Classes meet before their texts do, so the copies within one class are never paired.
-    meetings = classes.join(classes.withColumnRenamed("class", "other"), "mark").filter(F.col("class") < F.col("other"))
-    left = marks.join(meetings, ["mark", "class"]).select(
-        "mark", "other", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
-    right = marks.select("mark", F.col("class").alias("other"), F.col("id").alias("b"), F.col("n").alias("n_b"),
-                         F.col("left").alias("left_b"))
-    enough = F.least("left_a", "left_b") >= least / (1 + least) * (F.col("n_a") + F.col("n_b")) - 1e-6
-    return left.join(right, ["mark", "other"]).filter(enough).select("a", "b").distinct()
+    share = least / (1 + least)
+
+    def enough(shared: str, n: str, other: str) -> Column:
+        return F.col(shared) >= share * (F.col(n) + F.col(other)) - 1e-6
+
+    own = texts.select("hub", "id", "class", "n", "m", F.explode("own").alias("shingle"))
+    common = saved(own.groupBy("hub", "shingle").agg(
+        F.count("*").alias("held"), (F.min("class") < F.max("class")).alias("open")).filter("held > 1"), "common")
+    ordered = own.join(common, ["hub", "shingle"]).groupBy("hub", "id", "class", "n", "m").agg(
+        F.sort_array(F.collect_list(F.struct("held", "shingle", "open"))).alias("common"))
+    marks = saved(ordered.select("*", F.posexplode("common").alias("at", "mark")).select(
+        "hub", "mark.shingle", "mark.open", "id", "class", "n", (F.col("m") + F.size("common") - F.col("at")).alias("left"))
+        .filter(F.col("open") & (F.col("left") >= least * F.col("n") - 1e-6)), "marks")
+    shorter = marks.filter(enough("left", "n", "n")).select(
+        "hub", "shingle", F.col("id").alias("a"), F.col("class").alias("class_a"), F.col("n").alias("n_a"), F.col("left").alias("left_a"))
+    by_own = shorter.join(marks, ["hub", "shingle"]).filter(
+        (F.col("class_a") != F.col("class")) & (F.struct("n_a", "a") < F.struct("n", "id"))
+        & enough("left_a", "n_a", "n") & enough("left", "n_a", "n")).select("a", F.col("id").alias("b"))
+
+    sizes = saved(texts.groupBy("hub", F.col("n").alias("size")).agg(F.max("m").alias("most")), "sizes")
+    apart = texts.filter(~F.col("linked")).select("hub", F.col("id").alias("a"), F.col("class").alias("class_a"),
+                                                  F.col("n").alias("n_a"), F.col("m").alias("m_a"))
+    fitting = apart.join(sizes, "hub").filter(enough("m_a", "n_a", "size") & enough("most", "n_a", "size"))
+    inside = texts.select("hub", F.col("n").alias("size"), "id", "class", "m")
+    by_size = fitting.join(inside, ["hub", "size"]).filter(
+        (F.col("class_a") != F.col("class")) & enough("m", "n_a", "size")).select("a", F.col("id").alias("b"))
+    return by_own.union(by_size).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, minima: int = 3) -> DataFrame:
@@ -187,8 +192,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, m
 
     Texts with a value in common form a bucket, of any size.  All are aligned with its hub, the text whose values are
     the most common: copies of one original meet it there.  Texts of a bucket that are still in different classes are
-    then aligned if they share enough telling shingles (see ``telling_shingles``), which similar texts always do.  So
-    no link between classes is lost, no task needs a whole bucket, and copies are never paired with each other.
+    then aligned if they can be similar at all (see ``_pairs_between_classes``).  So no link between classes is lost,
+    no task needs a whole bucket, and copies are never paired with each other.
 
     Null and empty texts are in a class of their own.  Rows with one ``doc_id`` are one document with several
     versions.  A null ``doc_id`` gets the class of its equal texts, if any.  An empty table gives no rows.
@@ -215,10 +220,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, m
     hubs = members.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("hub")).select(
         "bucket", (-F.col("hub.col2")).alias("b"))
     with_hub = members.join(hubs, "bucket").select(F.col("id").alias("a"), "b").filter("a != b").distinct()
-    compared = saved(_compare(with_hub, table, similarity, telling=True), "compared")
+    compared = saved(_compare(with_hub, table, similarity), "compared")
     classes = connected_components(compared.filter("linked"))
-    marks = saved(_open_marks(compared, classes), "marks")
-    found = saved(_compare(_pairs_between_classes(marks, similarity), table, similarity, telling=False)
+    met = saved(compared.join(classes, compared["a"] == classes["node"], "left").select(
+        F.col("b").alias("hub"), F.col("a").alias("id"), F.coalesce("component", "a").alias("class"), "linked", "n", "m",
+        "own"), "met")
+    found = saved(_compare(_pairs_between_classes(met, similarity, saved), table, similarity)
                   .filter("linked").select("a", "b"), "links")
     if not found.isEmpty():
         classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))

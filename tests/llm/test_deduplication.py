@@ -113,3 +113,37 @@ def test_long_unique_text_stays_whole(spark):
     text = np.random.default_rng(3).bytes(4_500_000).hex()
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert repeated_text.remove_repeats(docs, keep_first=False).first().cut.n_removed == 0
+
+
+def similar_pairs(texts, least=0.8):
+    """Every pair of texts that align with at least the given similarity, by comparing all pairs."""
+    prints = {d: near_duplicates.shingles(t) for d, t in texts.items()}
+    ids = sorted((d for d in prints if len(prints[d])), key=lambda d: len(prints[d]))
+    return [(a, b) for k, a in enumerate(ids) for b in ids[k + 1:] if len(prints[a]) >= least * len(prints[b])
+            and near_duplicates.aligned_similarity(prints[a], prints[b], least) >= least - 1e-9]
+
+
+def test_every_link_of_all_pairs_lies_within_a_class(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    links = similar_pairs({r.doc_id: r.text for r in docs.collect()})
+    assert len(links) > 50
+    assert [(a, b) for a, b in links if found[a] != found[b]] == []
+
+
+def test_no_link_is_lost_around_the_threshold(spark):
+    """Variants of one text that mostly aren't similar to their hub, some with a second passage in common."""
+    rng = random.Random(8)
+    original, second = prose(rng, 150), prose(rng, 30)
+    texts = {}
+    for k in range(400):
+        words = edited(rng, original, rng.randrange(1, 6))
+        at = rng.randrange(120)
+        del words[at:at + rng.randrange(3)]
+        texts[k] = " ".join(words[:-30] + second if k % 3 == 0 else words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    classes = connected_components(spark.createDataFrame(similar_pairs(texts), "a long, b long")).collect()
+    want = {k: k for k in texts} | {r.node: r.component for r in classes}
+    assert 1 < len({*want.values()}) < len(texts)
+    assert found == want
