@@ -31,6 +31,7 @@ class Rule(NamedTuple):
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    for_languages: frozenset[str] | None = None  # texts known to be in another language pass
 
 
 #: Measures are per word, per line or plain counts; see ``measures``.
@@ -39,7 +40,7 @@ RULES = [
     Rule("repeated_windows", "repeat_word_ratio", high=0.3),
     Rule("word_length", "mean_word_length", low=2.5, high=12, min_words=1),
     Rule("symbols", "symbol_ratio", high=0.1),
-    Rule("no_stop_words", "stop_word_ratio", low=0.04, min_words=40),
+    Rule("no_stop_words", "stop_word_ratio", low=0.04, min_words=40, for_languages=frozenset(STOP_WORDS)),
     Rule("stuttering", "stutter_ratio", high=0.3),
     Rule("duplicate_lines", "duplicate_line_ratio", high=0.5),
 ]
@@ -102,8 +103,12 @@ def measures(text: Column) -> Column:
         let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("l"))
 
 
-def broken_rules(counts: Column, rules: list[Rule] = RULES) -> Column:
-    """Names of the rules that a text with these ``measures`` breaks."""
+def _language(docs: DataFrame) -> Column:
+    return docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string")
+
+
+def broken_rules(counts: Column, lang: Column, rules: list[Rule] = RULES) -> Column:
+    """Names of the rules that a text with these ``measures`` and this language (null: unknown) breaks."""
     n = F.greatest(counts["w"]["n_words"], F.lit(1))
     values = {
         "n_words": counts["w"]["n_words"],
@@ -121,6 +126,8 @@ def broken_rules(counts: Column, rules: list[Rule] = RULES) -> Column:
             bad = bad | (value < rule.low)
         if rule.high is not None:
             bad = bad | (value > rule.high)
+        if rule.for_languages is not None:
+            bad = bad & (lang.isNull() | lang.isin(sorted(rule.for_languages)))
         tests.append(F.when(bad & (counts["w"]["n_words"] >= rule.min_words), F.lit(rule.name)))
     return F.array_compact(F.array(*tests))
 
@@ -128,19 +135,20 @@ def broken_rules(counts: Column, rules: list[Rule] = RULES) -> Column:
 def judge_quality(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """Measure every document and apply the rules.
 
-    Needs ``doc_id`` and ``text``.  One row per input row: ``doc_id``, the counts of ``measures``, the
+    Needs ``doc_id`` and ``text``.  Stop words say nothing about texts whose ``lang`` names a language without a list,
+    so these are judged by the other rules.  One row per input row: ``doc_id``, the counts of ``measures``, the
     ``broken_rules`` and ``kept`` (no rule broken).  Null and empty texts have zero words and are rejected as
     too short; repeated rows are judged alike; an empty table gives no rows.
     """
-    counted = docs.select("doc_id", measures(F.col("text")).alias("m"))
+    counted = docs.select("doc_id", measures(F.col("text")).alias("m"), _language(docs).alias("lang"))
     m = F.col("m")
     judged = counted.select(
         "doc_id", m["w"]["n_words"].alias("n_words"), m["w"]["word_chars"].alias("word_chars"),
         m["n_symbols"].alias("n_symbols"), (m["l"]["n"] - m["l"]["distinct"]).cast("long").alias("n_dup_lines"),
-        m["w"]["n_repeat_words"].alias("n_repeat_words"), broken_rules(m, rules).alias("broken_rules"))
+        m["w"]["n_repeat_words"].alias("n_repeat_words"), broken_rules(m, F.col("lang"), rules).alias("broken_rules"))
     return judged.withColumn("kept", F.size("broken_rules") == 0)
 
 
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The documents that break no rule, with their columns unchanged.  The edge cases are those of ``judge_quality``."""
-    return docs.filter(F.size(let(measures(docs["text"]), lambda m: broken_rules(m, rules))) == 0)
+    return docs.filter(F.size(let(measures(docs["text"]), lambda m: broken_rules(m, _language(docs), rules))) == 0)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from termsift.llm import hashing
 from termsift.session import run_dir
@@ -74,7 +75,8 @@ def _classes(group: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> tuple
     Rows of different groups share -1 bytes, and no row shares more than its own length.
     """
     width = texts.shape[1]
-    order = np.lexsort((texts.view(f"S{width}").ravel(), group))
+    # Rows are padded with NULs, so lengths tell apart rows that end in NULs of their own.
+    order = np.lexsort((lengths, texts.view(f"S{width}").ravel(), group))
     a, b = texts[order[:-1]], texts[order[1:]]
     differ = a != b
     shared = np.where(differ.any(1), differ.argmax(1), width)
@@ -249,11 +251,12 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """
     keyed = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
                         F.hash(docs["text"]).alias("version"), docs["text"],
-                        F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
+                        F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row"))
     spans = (repeated_spans(keyed, keep_first).groupBy("doc_id", "version")
              .agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    kind = docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")).schema["row"].dataType
-    cut = "n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string"
+    kind = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("row")).schema["row"].dataType
+    cut = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
+                      StructField("n_spans", LongType()), StructField("kept_sha256", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,5 +281,6 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
                  ("kept_sha256", pa.string())]))], names=["row", "text", "cut"])
 
     done = (keyed.join(spans, ["doc_id", "version"], "left").select("row", "text", "spans")
-            .mapInArrow(run, f"row {kind.simpleString()}, text string, cut struct<{cut}>"))
-    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "cut")
+            .mapInArrow(run, StructType([
+                StructField("row", kind), StructField("text", StringType()), StructField("cut", cut)])))
+    return done.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], "cut")

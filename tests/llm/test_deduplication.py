@@ -93,12 +93,24 @@ def test_repeated_passages_go_to_the_byte(spark):
     for _ in range(60):
         texts.append("".join(rng.choice(passages)[rng.randrange(60):] if rng.random() < .5 else
                              "".join(rng.choice("fghij ") for _ in range(rng.randrange(200))) for _ in range(4)))
-    docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, cut_no int").repartition(3)
+    docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, `cut-no. 1` int").repartition(3)
     got = repeated_text.remove_repeats(docs, keep_first=False).orderBy("doc_id").collect()
     assert [(*r.cut,) for r in got] == plain_cut(texts)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_with_nul_bytes_are_cut_to_the_byte(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(40):  # many small corpora in one, each with its own letters
+        letters = "\0\0" + rng.choice("abcdefgh") + chr(200 + len(texts))
+        passages = ["".join(rng.choice(letters) for _ in range(n)) for n in (150, 190, 205, 260)]
+        texts += ["".join(rng.choice(passages)[rng.randrange(40):] + "\0" * rng.randrange(3) for _ in range(3)) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = repeated_text.remove_repeats(docs, keep_first=False).orderBy("doc_id").collect()
+    assert [(*r.cut,) for r in got] == plain_cut(texts)
+
+
 def test_the_first_of_several_passages_stays(spark):
     rng = random.Random(4)
     passage, *own = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (500, 300, 300, 300)]

@@ -50,6 +50,13 @@ def test_verdicts_and_kept_columns(spark):
     assert [tuple(r) for r in kept.collect()] == [rows[0]] * 2
 
 
+def test_stop_words_only_judge_languages_with_a_list(spark):
+    text = " ".join(f"slovo{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, "de"), (3, text, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality_rules.keep_good(docs).collect()] == [1]
+    assert {r.doc_id: r.kept for r in quality_rules.judge_quality(docs).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_plan_is_one_stage_without_python(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     plan = quality_rules.judge_quality(docs)._jdf.queryExecution().executedPlan().toString()
