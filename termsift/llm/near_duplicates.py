@@ -21,6 +21,7 @@ from termsift.llm.components import connected_components
 from termsift.session import run_dir
 
 SHINGLE_WORDS = 5
+FILTER_BITS = 1 << 26
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -104,13 +105,31 @@ def _sketches(docs: DataFrame, bands: int, minima: int) -> DataFrame:
         run, "doc_id long, print binary, bands array<long>")
 
 
-def _shingle_table(docs: DataFrame) -> DataFrame:
+def _shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents in ``ids`` (column ``id``) and perhaps of some others.
+
+    The ids wanted are marked in a bitmap of fixed size, so the texts are filtered where they are read instead of
+    being shuffled to meet their ids.  Ids that fall on a marked bit by chance do no harm.
+    """
+
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
+
+    marked = np.zeros(FILTER_BITS // 8, np.uint8)
+    page = 1 << 15
+    for r in ids.groupBy((bit("id") / page).cast("int").alias("page")).agg(
+            F.bitmap_construct_agg(bit("id") % page).alias("bits")).collect():  # at most 2,048 pages of 4 KB
+        marked[r.page * page // 8:(r.page + 1) * page // 8] = np.frombuffer(r.bits, np.uint8)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marked[at >> 3] >> (at & 7) & 1).astype(bool)))
             found = [(shingles(t.as_py()) >> np.uint64(32)).astype(np.uint32).tobytes() for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+    return docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text", bit("doc_id")).mapInArrow(
+        run, "doc_id long, shingles binary")
 
 
 def _with_shingles(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -214,8 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 16, m
     members = values.join(sizes, "bucket")
     central = members.groupBy("id").agg(F.sum(F.log("size")).alias("central"))
     members = saved(members.join(central, "id").select("bucket", "id", "central"), "members")
-    table = saved(_shingle_table(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(
-        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")).dropDuplicates(["doc_id"]), "shingles")
+    table = saved(_shingle_table(docs, members).dropDuplicates(["doc_id"]), "shingles")
 
     hubs = members.groupBy("bucket").agg(F.max(F.struct("central", -F.col("id"))).alias("hub")).select(
         "bucket", (-F.col("hub.col2")).alias("b"))
