@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import raw_tokens
 from termsift.operators import classify as CL
+from termsift.operators import drift as D
 from termsift.operators import features as FE
 from termsift.operators import metrics as M
 from termsift.operators import profile as P
 from termsift.operators import sketches as S
 from termsift.operators import terms as T
 from termsift.operators import tokens as TK
+from termsift.operators.model_table import export_model
+from termsift.operators.topics import topic_terms
 from termsift.plans import classifier_workflows as W
 from termsift.plans.feed_pipeline import FeedStore, upsert_lines
+from termsift.plans.label_review import doubtful_labels
 from termsift.plans.reports import term_report as report_lines
 from termsift.plans.reports import write_lines
+from termsift.plans.retraining import retrain
 from termsift.plans.term_workflow import run_term_workflow
 from termsift.session import artifact_dir, checkpoint_root, input_fingerprint, run_dir
 from termsift.sources import corpus as C
@@ -228,7 +233,7 @@ def _feed_store(spark: SparkSession, tables_dir: str):
 
     root = checkpoint_root(spark)
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return FeedStore(spark, os.path.join(root.removeprefix("file:"), "feed", tag))
+    return FeedStore(spark, os.path.join(root, "feed", tag))
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,8 +261,8 @@ def assign_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_feed_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category and text of every feed line; any bad line fails the job."""
-    return FD.parse_feed_strict(tables.review_lines(spark, tables_dir))
+    """Category and text of every archive line; any bad line fails the job."""
+    return FD.parse_feed_strict(tables.archive_lines(spark, tables_dir))
 
 
 def feed_upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,6 +529,49 @@ def train_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.one_vs_rest_summary(_classifier_docs(spark, tables_dir), _stopwords(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- models in use
+
+def classifier_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed classifier as a table that any database can classify with (also written to storage)."""
+    path = os.path.join(run_dir(spark, "classifier_export"), "weights")
+    export_model(spark, W.fixed_model(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def mislabelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much a model that never saw a review's text doubts its category."""
+    return doubtful_labels(_model_docs(spark, tables_dir))
+
+
+def retrain_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed classifier against one retrained with the feed, on the newest feed reviews; the better one is saved."""
+    model, docs = _fixed_model(spark, tables_dir)
+    return retrain(model, docs.where(F.col("split") == "train"), feed_upsert_corpus(spark, tables_dir),
+                   os.path.join(run_dir(spark, "retrain_with_feed"), "model"))
+
+
+def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's feed reviews lie from the corpus in words and categories."""
+    corpus, stop = _term_docs(spark, tables_dir), _stopwords(spark, tables_dir)
+    month = F.trunc(F.to_utc_timestamp("landed_at", F.current_timezone()), "month").alias("month")
+    feed = feed_upsert_corpus(spark, tables_dir).where("review_text != '' and category != ''").select(
+        month, "category", "review_text")
+    return D.monthly_drift(corpus, feed, TK.term_occurrences(corpus, stop), TK.term_occurrences(feed, stop, ["month"]))
+
+
+def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """20 topics of the reviews, each a distribution over the vocabulary."""
+    return topic_terms(_model_docs(spark, tables_dir), _vocab(spark, tables_dir))
+
+
+def review_helpfulness_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 75 terms whose presence best separates reviews voted helpful from the rest."""
+    docs = tables.reviews(spark, tables_dir).filter("review_text != ''")
+    helpful = 2 * F.get("helpful", F.lit(0)) > F.get("helpful", F.lit(1))  # never true without votes
+    return T.separating_terms(docs, _stopwords(spark, tables_dir), helpful).withColumnsRenamed(
+        {"n_in": "n_helpful", "n_out": "n_rest"})
+
+
 # ---------------------------------------------------------------- single steps of the workflows
 
 def scan_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A tuning search needs hundreds of binary models on the same rows: one per catego
 model per pass over the data.  Here every pass computes the loss and gradient of all models at once, so a search
 costs as many passes as its longest single fit.  The objective is that of MLlib's ``LinearSVC``: mean hinge loss on
 features scaled to unit deviation plus an L2 penalty, which ``standardization`` applies to the scaled weights or
-else to the original ones; the intercept is free.  The solver is L-BFGS with backtracking.
+else to the original ones; the intercept is free.  The solver is L-BFGS; a pass gives the loss at all lengths of a
+step at once, and the gradient at the length that the model took last.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 
 MEMORY = 10
 BLOCK_ROWS = 128
+TASK_BLOCKS = 16
+STEPS = 2.0 ** -np.arange(16)  # lengths that a line search tries
 
 
 def blocks(matrix: DataFrame) -> RDD:
     """Rows ``(label, features)`` as blocks ``(labels, features in use, row and column of each value, values)``.
 
-    A solver passes over them a hundred times, so few partitions are dealt out to all cores first.
+    A solver passes over them a hundred times.  So partitions with very many blocks are dealt out first, and small
+    matrices stay in few tasks, which leaves room for other fits at the same time.
     """
 
     def pack(rows: Iterator) -> Iterator[tuple]:
@@ -36,11 +40,14 @@ def blocks(matrix: DataFrame) -> RDD:
         if held:
             yield _packed(held)
 
-    packed = matrix.select("label", "features").rdd.mapPartitions(pack)
-    cores = packed.context.defaultParallelism
-    if packed.getNumPartitions() < cores:
-        packed = packed.zipWithIndex().map(lambda b: (b[1], b[0])).partitionBy(cores).values()
-    return packed.persist(StorageLevel.MEMORY_AND_DISK)
+    packed = matrix.select("label", "features").rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = -(-packed.count() // TASK_BLOCKS)
+    if packed.getNumPartitions() >= tasks:
+        return packed
+    dealt = packed.zipWithIndex().map(lambda b: (b[1], b[0])).partitionBy(tasks).values().persist(StorageLevel.MEMORY_AND_DISK)
+    dealt.count()
+    packed.unpersist()
+    return dealt
 
 
 def _packed(rows: list) -> tuple:
@@ -76,9 +83,10 @@ def _sums(data: RDD, step) -> list[np.ndarray]:
 
 @dataclass
 class JointModels:
-    """``weights[s, c]`` scores category ``c`` under setting ``s``; the last column is the intercept."""
+    """``weights[s, c]`` scores category ``c`` under ``settings[s]``; the last column is the intercept."""
 
     weights: np.ndarray
+    settings: list[tuple[float, bool, int]]
 
     def confusion(self, data: RDD, categories: int) -> np.ndarray:
         """Counts ``[setting, true category, predicted category]``; label ``categories`` stands for unknown ones."""
@@ -115,40 +123,47 @@ def fit_joint(data: RDD, width: int, categories: int, settings: list[tuple[float
     penalty = np.repeat([reg * (np.ones(width + 1) if std else scale ** 2) for reg, std in kinds], categories, axis=0)
     penalty[:, -1] = 0
 
-    def evaluate(w: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Objective and gradient of the models ``at``, whose weights are ``w``."""
-        shared = data.context.broadcast(w * scale)
-        category = at % categories
+    def evaluate(at: np.ndarray, w: np.ndarray, move: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Objectives of the models ``at`` after each of their possible moves from ``w``, and gradients after the guessed."""
+        shared = data.context.broadcast((w * scale, move * scale))
+        category, length = at % categories, STEPS[guess]
 
         def gradient(block: tuple) -> list[np.ndarray]:
             x, used = _dense(block, width)
             sign = np.where(block[0][:, None] == category, 1.0, -1.0)
-            slack = 1 - sign * (x @ shared.value[:, used].T)
-            active = slack > 0
-            slope = np.zeros_like(shared.value)
-            slope[:, used] = -(sign * active).T @ x
-            return [np.where(active, slack, 0).sum(0), slope]
+            start, change = (sign * (x @ part[:, used].T) for part in shared.value)
+            losses = np.stack([np.maximum(0, 1 - start - t * change).sum(0) for t in STEPS], axis=1)
+            slope = np.zeros((len(at), width + 1))
+            slope[:, used] = -(sign * (start + length * change < 1)).T @ x
+            return [losses, slope]
 
-        loss, slope = _sums(data, gradient)
+        losses, slope = _sums(data, gradient)
         shared.destroy()
-        return loss / n + (penalty[at] * w * w).sum(1) / 2, slope * scale / n + penalty[at] * w
+        p = penalty[at]
+        bent = ((p * w * w).sum(1)[:, None] + 2 * STEPS * (p * w * move).sum(1)[:, None]
+                + STEPS ** 2 * (p * move * move).sum(1)[:, None]) / 2
+        return losses / n + bent, slope * scale / n + p * (w + length[:, None] * move)
 
     w = np.zeros((models, width + 1))
-    value, slope = evaluate(w, np.arange(models))
+    value, slope = evaluate(np.arange(models), w, w, np.zeros(models, int))
+    value = value[:, 0]
     moved, turned = np.zeros((2, MEMORY, models, width + 1))
     curve = np.zeros((MEMORY, models))
-    direction, step = -slope, 1 / np.maximum(1, np.linalg.norm(slope, axis=1))
-    done, tries = np.zeros(models, int), np.zeros(models, int)
+    direction = -slope / np.maximum(1, np.linalg.norm(slope, axis=1))[:, None]
+    done, guess = np.zeros(models, int), np.zeros(models, int)
     open_ = np.ones(models, bool)
     stopped = {it: np.zeros_like(w) for _, _, it in settings}  # the weights after so many steps
     newest = 0
     while open_.any():
         at = np.flatnonzero(open_)  # models that are done cost nothing more
-        there = w[at] + step[at, None] * direction[at]
-        new_value, new_slope = evaluate(there, at)
-        good = new_value <= value[at] + 1e-4 * step[at] * (slope[at] * direction[at]).sum(1)
-        better = at[good]
-        there, new_value, new_slope = there[good], new_value[good], new_slope[good]
+        values, new_slope = evaluate(at, w[at], direction[at], guess[at])
+        falls = values <= value[at, None] + 1e-4 * STEPS * (slope[at] * direction[at]).sum(1)[:, None]
+        open_[at[~falls.any(1)]] = False
+        best = falls.argmax(1)  # the longest step that lowers the objective enough
+        good = falls.any(1) & (best == guess[at])  # the others get the gradient there in the next pass
+        guess[at] = best
+        better, new_value, new_slope = at[good], values[good, best[good]], new_slope[good]
+        there = w[better] + STEPS[best[good], None] * direction[better]
         newest = (newest + 1) % MEMORY
         curve[newest] = 0
         moved[newest, better], turned[newest, better] = there - w[better], new_slope - slope[better]
@@ -157,14 +172,10 @@ def fit_joint(data: RDD, width: int, categories: int, settings: list[tuple[float
         gained = np.abs(value[better] - new_value) / np.maximum(np.abs(value[better]), 1e-12)
         w[better], value[better], slope[better] = there, new_value, new_slope
         done[better] += 1
-        tries[at] += 1
-        tries[better] = 0
-        step[at] /= 2
-        step[better] = 1.0
         recent = [(newest - k) % MEMORY for k in range(MEMORY)]
         direction[better] = _newton(new_slope, [(moved[k, better], turned[k, better], curve[k, better]) for k in recent])
         open_[better[gained < tolerance]] = False
-        open_ &= (tries < 20) & (done < last)
+        open_ &= done < last
         for it, kept in stopped.items():
             reached = better[done[better] == it]
             kept[reached] = w[reached]
@@ -172,20 +183,23 @@ def fit_joint(data: RDD, width: int, categories: int, settings: list[tuple[float
         kept[done < it] = w[done < it]
     first = {kind: k * categories for k, kind in enumerate(kinds)}
     return JointModels(np.array([stopped[it][first[reg, std]:first[reg, std] + categories] * scale
-                                 for reg, std, it in settings]))
+                                 for reg, std, it in settings]), settings)
 
 
 def _newton(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
     """L-BFGS directions of all models from their last moves, newest first; those with zero curvature are skipped."""
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", a, b)
+
     q, shares = slope.copy(), []
     for s, y, c in moves:
-        shares.append(c * (s * q).sum(1))
+        shares.append(c * dot(s, q))
         q -= shares[-1][:, None] * y
     _, y, c = moves[0]
-    length = (y ** 2).sum(1) * c
+    length = dot(y, y) * c
     q *= np.divide(1, length, out=np.ones(len(q)), where=length > 0)[:, None]
     for (s, y, c), share in zip(moves[::-1], shares[::-1]):
-        q += (share - c * (y * q).sum(1))[:, None] * s
+        q += (share - c * dot(y, q))[:, None] * s
     return -q
 
 

@@ -19,7 +19,7 @@ every map task sends at most k rows per class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.stats import presence_chi_square
@@ -110,3 +110,18 @@ def discriminative_terms(docs: DataFrame, stopwords: DataFrame, k: int = 75,
     postings = term_postings(docs, stopwords, class_col)
     cells = contingency_table(pair_counts(postings, class_col), class_counts(docs, class_col), class_col)
     return top_terms(chi_square_scores(cells, class_col), k, class_col)
+
+
+def separating_terms(docs: DataFrame, stopwords: DataFrame, in_class: Column, k: int = 75) -> DataFrame:
+    """``(rank, term, chi2, n_in, n_out)``: the k terms whose presence best separates documents in a class from the rest.
+
+    ``in_class`` is a boolean over the columns of ``docs``; null means no.  Ranked like ``top_terms``.
+    """
+    marked = docs.withColumn("in_class", F.coalesce(in_class, F.lit(False)).cast("long"))
+    counts = term_postings(marked, stopwords, "in_class").groupBy("term").agg(
+        F.sum("in_class").alias("n_in"), F.sum(1 - F.col("in_class")).alias("n_out"))
+    n, n_class = marked.agg(F.count("*")).scalar(), marked.agg(F.coalesce(F.sum("in_class"), F.lit(0))).scalar()
+    scored = counts.withColumn("chi2", presence_chi_square("n_in", F.col("n_in") + F.col("n_out"), n_class, n))
+    best = scored.orderBy(F.desc("chi2"), F.asc("term")).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("chi2"), F.asc("term")))  # over at most k rows
+    return best.select(rank.alias("rank"), "term", "chi2", "n_in", "n_out")

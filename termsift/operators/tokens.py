@@ -55,3 +55,9 @@ def remove_default_stopwords(token_lists: DataFrame, tokens_col: str = "tokens")
 def document_terms(token_lists: DataFrame) -> DataFrame:
     """Distinct terms of each review in code-point order."""
     return token_lists.select("review_id", F.array_sort(F.array_distinct("tokens")).alias("terms"))
+
+
+def term_occurrences(docs: DataFrame, stopwords: DataFrame, keep=(), text_col: str = "review_text") -> DataFrame:
+    """``keep`` and ``term``: one row per occurrence of a term that is no stop word."""
+    words = docs.select(*keep, F.explode(raw_tokens(text_col, "terms")).alias("term")).where(keep_token("term", "terms"))
+    return words.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")

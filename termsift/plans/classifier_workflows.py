@@ -169,29 +169,23 @@ class TuningResult:
     selected: DataFrame    # (term_index, term): the terms of the largest budget, selected on the whole training split
 
 
-def _grid_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(i, r, s, m) for i, (r, s, m) in enumerate(GRID)],
-                                 "grid_index int, reg_param double, standardization boolean, max_iter int")
-
-
-def _fold_scores(fit_part: DataFrame, held: DataFrame, stopwords: DataFrame, budgets, grid) -> list[tuple]:
-    """Weighted F1 on ``held`` of every (budget, setting); features are fitted once and all settings together."""
-    spec = CL.FeatureSpec(preset=TUNED_PRESET, stopwords=stopwords, num_features=max(budgets))
-    fitted = CL.fit_features(fit_part, spec, budgets)
+def _joint_scores(train: DataFrame, held: list[DataFrame], fitted: CL.FittedFeatures, k: int,
+                  grid) -> tuple[JS.JointModels, list[list[float]]]:
+    """Models of all settings on ``train`` with ``k`` features, and their weighted F1 on every table of ``held``."""
     labels = fitted.labels
-    # Held-out rows of a category that the fold never saw count as one more class that nothing predicts.
+    # Held-out rows of a category that training never saw count as one more class that nothing predicts.
     position = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("category"))
     label = F.when(position > 0, position - 1).otherwise(len(labels)).alias("label")
-    out = []
-    for k in budgets:
-        matrix = CL.training_matrix(fit_part, fitted, k)
-        data = JS.blocks(matrix)
-        tested = JS.blocks(CL.feature_model(fitted, k).transform(held).select(label, "features"))
-        models = JS.fit_joint(data, max(1, len(fitted.selected(k))), len(labels), grid)
-        out += [(k, gi, JS.weighted_f1(c)) for gi, c in enumerate(models.confusion(tested, len(labels)))]
-        for used in (data, tested, matrix):
-            used.unpersist()
-    return out
+    matrix = CL.training_matrix(train, fitted, k)
+    data = JS.blocks(matrix)
+    matrix.unpersist()
+    models, scores = JS.fit_joint(data, max(1, len(fitted.selected(k))), len(labels), grid), []
+    for rows in held:
+        tested = JS.blocks(CL.feature_model(fitted, k).transform(rows).select(label, "features"))
+        scores.append([JS.weighted_f1(c) for c in models.confusion(tested, len(labels))])
+        tested.unpersist()
+    data.unpersist()
+    return models, scores
 
 
 def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_folds: int = NUM_FOLDS,
@@ -199,43 +193,34 @@ def tune(docs: DataFrame, stopwords: DataFrame, budgets=BUDGETS, grid=GRID, num_
     """Cross-validate the grid for each budget, refit the winners, score validation and test."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    train = (docs.where(F.col("split") == "train").withColumn("fold", C.fold_of(F.col("review_id"), seed, num_folds))
-             .checkpoint())
-    rows = []
-
-    def scores(fold: int) -> list[tuple]:
-        return _fold_scores(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold), stopwords, budgets, grid)
-
-    # A solver waits for each pass over the data; folds side by side fill those gaps.
-    with ThreadPoolExecutor(num_folds) as pool:
-        for fold, found in enumerate(pool.map(scores, range(num_folds))):
-            rows += [(k, gi, fold, float(f1)) for k, gi, f1 in found]
-    cv = (spark.createDataFrame(rows, "n_features int, grid_index int, fold int, f1 double")
-          .join(_grid_frame(spark), "grid_index"))
-    means = {}
-    for r in cv.groupBy("n_features", "grid_index").agg(F.avg("f1").alias("mean_f1")).collect():
-        means[(r.n_features, r.grid_index)] = r.mean_f1
+    docs = docs.withColumn("fold", C.fold_of(F.col("review_id"), seed, num_folds)).checkpoint()
+    train = docs.where(F.col("split") == "train")
     spec = CL.FeatureSpec(preset=TUNED_PRESET, stopwords=stopwords, num_features=max(budgets))
-    train_docs = train.drop("fold")
-    fitted = CL.fit_features(train_docs, spec, budgets)
-    held = docs.where(F.col("split").isin("validation", "test"))
-    final = []
-    for k in budgets:
-        best_gi = min(range(len(grid)), key=lambda gi: (-means[(k, gi)], gi))
-        reg, std, it = grid[best_gi]
-        model = CL.fit_classifier(train_docs, CL.FeatureSpec(preset=TUNED_PRESET, stopwords=stopwords,
-                                                             num_features=k),
-                                  CL.svm(reg, it, std), fitted=fitted).model
-        params = classifier_params(model)
-        final.append((k, "cv", "f1", float(means[(k, best_gi)])))
-        for r in M.weighted_f1(M.confusion_counts(score(model, held))).collect():
-            final.append((k, r.split, "f1", float(r.f1)))
-        final += [(k, "best", "reg_param", params["reg_param"]),
-                  (k, "best", "max_iter", float(params["max_iter"])),
-                  (k, "best", "standardization", 1.0 if params["standardization"] else 0.0)]
-    final_df = spark.createDataFrame(final, "n_features int, split string, metric string, value double")
-    selected = selected_terms_of(fitted, max(budgets))
-    return TuningResult(cv, final_df, selected)
+    # A solver waits for each pass over the data; fits side by side fill those gaps.
+    with ThreadPoolExecutor(num_folds + 1) as feature_pool, ThreadPoolExecutor(num_folds * len(budgets)) as pool:
+        parts = [train.where(F.col("fold") != fold) for fold in range(num_folds)]
+        *by_fold, fitted = feature_pool.map(lambda rows: CL.fit_features(rows, spec, budgets), [*parts, train])
+        searches = {(k, fold): pool.submit(_joint_scores, parts[fold], [train.where(F.col("fold") == fold)], by_fold[fold], k, grid)
+                    for k in budgets for fold in range(num_folds)}
+        cv = [(k, gi, fold, float(f1)) for (k, fold), search in searches.items() for gi, f1 in enumerate(search.result()[1][0])]
+
+        def refit(k: int) -> list[tuple]:
+            means = [sum(f1 for budget, at, _, f1 in cv if (budget, at) == (k, gi)) / num_folds for gi in range(len(grid))]
+            best = max(range(len(grid)), key=lambda gi: (means[gi], -gi))
+            held = ("validation", "test")
+            models, scores = _joint_scores(train, [docs.where(F.col("split") == s) for s in held], fitted, k, [grid[best]])
+            reg, standardized, iterations = models.settings[0]
+            return [(k, "cv", "f1", means[best]), *((k, s, "f1", f1[0]) for s, f1 in zip(held, scores)),
+                    (k, "best", "reg_param", float(reg)), (k, "best", "max_iter", float(iterations)),
+                    (k, "best", "standardization", float(standardized))]
+
+        final = [row for rows in pool.map(refit, budgets) for row in rows]
+    settings = spark.createDataFrame([(i, *setting) for i, setting in enumerate(grid)],
+                                     "grid_index int, reg_param double, standardization boolean, max_iter int")
+    return TuningResult(
+        spark.createDataFrame(cv, "n_features int, grid_index int, fold int, f1 double").join(settings, "grid_index"),
+        spark.createDataFrame(final, "n_features int, split string, metric string, value double"),
+        selected_terms_of(fitted, max(budgets)))
 
 
 def selected_terms_of(fitted: CL.FittedFeatures, k: int) -> DataFrame:

@@ -168,8 +168,8 @@ def assign_doc_ids(lines: DataFrame, partitions: int | None = None) -> DataFrame
             .select("file_name", "line_no", (F.col("_offset") + F.col("_rank")).cast("long").alias("doc_id")))
 
 
-def parse_feed_strict(lines: DataFrame) -> DataFrame:
-    """``(doc_id, category, text)`` for every line, failing the job on any bad line.
+def strict_fields(lines: DataFrame, name: Column, keep=()) -> DataFrame:
+    """``keep``, ``category`` and ``text`` of every line, failing the job on any bad line, which ``name`` identifies.
 
     An absent key gives ``""``, JSON null gives null.  A blank or unparseable
     line, or a ``reviewText``/``category`` that is neither a string nor null,
@@ -187,9 +187,14 @@ def parse_feed_strict(lines: DataFrame) -> DataFrame:
         return _present_non_null(key) & (_kind(key) != "STRING")
 
     bad = F.col("blank") | F.col("malformed") | wrong_type("reviewText") | wrong_type("category")
-    where = F.concat(F.lit("bad feed line "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    guarded = staged.where(F.when(bad, F.raise_error(where)).otherwise(F.lit(True)))
-    out = guarded.select(*LINE_KEY, value("category").alias("category"), value("reviewText").alias("text"))
+    guarded = staged.where(F.when(bad, F.raise_error(F.concat(F.lit("bad feed line "), name))).otherwise(F.lit(True)))
+    return guarded.select(*keep, value("category").alias("category"), value("reviewText").alias("text"))
+
+
+def parse_feed_strict(lines: DataFrame) -> DataFrame:
+    """``(doc_id, category, text)`` for every line in delivery order, by the rules of ``strict_fields``."""
+    name = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
+    out = strict_fields(lines, name, LINE_KEY)
     return out.join(assign_doc_ids(lines), LINE_KEY).select("doc_id", "category", "text")
 
 

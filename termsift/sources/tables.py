@@ -40,3 +40,8 @@ def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw stop-word file: ``(line_no, line)``."""
     return read_table(spark, tables_dir, "stopword_lines")
+
+
+def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived feed files, all well-formed: the columns of ``review_lines``."""
+    return read_table(spark, tables_dir, "archive_lines")

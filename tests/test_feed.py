@@ -1,5 +1,6 @@
 """Feed parsing and validation agree with a line-at-a-time Python statement of the rules."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termsift import jobs
 from termsift.sources import feed as FD
+from termsift.sources import tables
 
 from feed_rules import FIELDS, parse, status
 
@@ -50,7 +52,14 @@ def test_doc_ids_are_dense_in_delivery_order(spark, tables_dir):
 
 def test_strict_parse_fails_on_a_bad_feed(spark, tables_dir):
     with pytest.raises(Exception, match="bad feed line"):
-        jobs.parse_feed_strict(spark, tables_dir).collect()
+        FD.parse_feed_strict(tables.review_lines(spark, tables_dir)).collect()
+
+
+def test_strict_parse_of_the_archive(spark, tables_dir):
+    lines = sorted(tables.archive_lines(spark, tables_dir).collect(), key=lambda r: (r.landed_at, r.file_name, r.line_no))
+    fields = [json.loads(r.line) for r in lines]
+    want = [(k, f.get("category", ""), f.get("reviewText", "")) for k, f in enumerate(fields)]
+    assert sorted(map(tuple, jobs.parse_feed_strict(spark, tables_dir).collect())) == want
 
 
 def test_strict_parse_on_clean_lines(spark):

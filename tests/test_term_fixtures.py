@@ -6,6 +6,7 @@ import pytest
 
 from termsift.functions.stats import presence_chi_square
 from termsift.functions.text import tokenize
+from termsift import jobs
 from termsift.operators import terms as T
 from termsift.plans.reports import term_report, write_lines
 from termsift.plans.term_workflow import run_term_workflow
@@ -97,9 +98,8 @@ def test_score_formatting_rounds_half_to_even(spark, tmp_path):
     assert os.path.isdir(path)
 
 
-def test_top_terms_plan_limits_before_the_shuffle(spark):
-    docs, stop = _docs(spark)
-    top = T.discriminative_terms(docs, stop, 2)
+def test_top_terms_plan_limits_before_the_shuffle(spark, data_dir):
+    top = jobs.top_terms_per_category(spark, f"{data_dir}/sf0.01")  # with sizes that Spark knows
     top.collect()
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
