@@ -35,7 +35,7 @@ def token_occurrences(docs: DataFrame, preset: str, stopwords: DataFrame | None
     """``(term, tf, df)`` rows, one per token occurrence (tf=1) and per distinct token of a row (df=1).
 
     Summing them per term gives total occurrences and document frequency in
-    one aggregation.  Stop words leave through a size-checked broadcast
+    one aggregation.  Stop words leave through an
     anti-join, or through a fixed list compared without regard to case.
     """
     toks = F.filter(raw_tokens(text_col, preset), lambda t: keep_token(t, preset))

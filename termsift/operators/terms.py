@@ -32,7 +32,7 @@ def term_postings(docs: DataFrame, stopwords: DataFrame, class_col: str = "categ
 
     Duplicates inside a document are removed before the explode, so the rows
     that reach the shuffle are already document-level.  Stop words leave
-    through a size-checked broadcast anti-join.
+    through an anti-join.
     """
     keep = [c for c in keep if c in docs.columns and c != class_col]
     exploded = docs.select(*keep, class_col, F.explode(F.array_distinct(raw_tokens(text_col, "terms"))).alias("term"))

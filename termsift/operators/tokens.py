@@ -27,7 +27,7 @@ def remove_stopwords(reviews: DataFrame, stopwords: DataFrame, preset: str = "te
     """``(review_id, tokens)`` without stop words, order and repeats of the rest kept.
 
     Tokens are exploded with their positions, stop words are flagged through
-    a size-checked broadcast left join (so a review of stop words only keeps
+    a left join (so a review of stop words only keeps
     its row, with an empty list), and the survivors are gathered back in
     position order.  The regrouping reuses the partitioning by review id that
     the de-duplication already made, so there is a single shuffle.
