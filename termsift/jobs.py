@@ -25,6 +25,7 @@ from termsift.operators import sketches as S
 from termsift.operators import terms as T
 from termsift.operators import tokens as TK
 from termsift.operators.model_table import export_model
+from termsift.operators.phrases import phrases
 from termsift.operators.topics import topic_terms
 from termsift.plans import classifier_workflows as W
 from termsift.plans.feed_pipeline import FeedStore, upsert_lines
@@ -564,6 +565,11 @@ def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_terms(_model_docs(spark, tables_dir), _vocab(spark, tables_dir))
 
 
+def review_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's 75 strongest two-word phrases."""
+    return phrases(_term_docs(spark, tables_dir), _stopwords(spark, tables_dir))
+
+
 def review_helpfulness_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 75 terms whose presence best separates reviews voted helpful from the rest."""
     docs = tables.reviews(spark, tables_dir).filter("review_text != ''")

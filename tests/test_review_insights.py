@@ -102,3 +102,30 @@ def test_topics_explain_reviews_better_than_corpus_shares(spark, data_dir):
             mix *= topics[:, at] @ (n / (mix @ topics[:, at])) / n.sum()
         mixed += n @ np.log(mix @ topics[:, at])
     assert mixed > plain
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_phrases(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    tokens = {r.review_id: r.tokens for r in jobs.tokenize_terms(spark, path).collect()}
+    stop = {r.word for r in jobs.stopword_table(spark, path).collect()}
+    pairs, held = defaultdict(Counter), defaultdict(Counter)
+    for r in jobs.filter_non_empty(spark, path).collect():
+        found = list(zip(tokens[r.review_id], tokens[r.review_id][1:]))
+        pairs[r.category].update(found)
+        held[r.category].update(set(found))
+    want = set()
+    for category, counts in pairs.items():
+        first, second, n = Counter(), Counter(), counts.total()
+        for (x, y), a in counts.items():
+            first[x] += a
+            second[y] += a
+        scored = []
+        for (x, y), a in counts.items():
+            r, c = first[x], second[y]
+            if a * n > r * c and held[category][x, y] >= 5 and not {x, y} & stop:
+                cells = (a, r, c), (r - a, r, n - c), (c - a, n - r, c), (n - r - c + a, n - r, n - c)
+                scored.append((-round(2 * sum(o * math.log(o * n / (p * q)) for o, p, q in cells if o), 6), f"{x} {y}", a))
+        want |= {(category, k, phrase, a) for k, (_, phrase, a) in enumerate(sorted(scored)[:75], 1)}
+    got = jobs.review_phrases(spark, path).collect()
+    assert {(r.category, r.rank, r.phrase, r.n_occurrences) for r in got} == want
