@@ -24,17 +24,21 @@ from termsift.operators import profile as P
 from termsift.operators import sketches as S
 from termsift.operators import terms as T
 from termsift.operators import tokens as TK
+from termsift.operators.explain import explain_predictions as explain
 from termsift.operators.model_table import export_model
 from termsift.operators.phrases import phrases
+from termsift.operators.significance import compare_f1
 from termsift.operators.topics import topic_terms
+from termsift.operators.versions import review_versions as versions_of
 from termsift.plans import classifier_workflows as W
 from termsift.plans.feed_pipeline import FeedStore, upsert_lines
+from termsift.plans.filing import file_reviews
 from termsift.plans.label_review import doubtful_labels
 from termsift.plans.reports import term_report as report_lines
 from termsift.plans.reports import write_lines
 from termsift.plans.retraining import retrain
 from termsift.plans.term_workflow import run_term_workflow
-from termsift.session import artifact_dir, checkpoint_root, input_fingerprint, run_dir
+from termsift.session import artifact_dir, checkpoint_root, has_success, input_fingerprint, run_dir
 from termsift.sources import corpus as C
 from termsift.sources import feed as FD
 from termsift.sources import tables
@@ -271,6 +275,15 @@ def feed_upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_lines(_feed_store(spark, tables_dir), tables.review_lines(spark, tables_dir))
 
 
+def review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each feed review; the table is written once for the same feed."""
+    path = artifact_dir(spark, "review_versions", input_fingerprint(spark, tables.table_path(tables_dir, "review_lines")))
+    if not has_success(spark, path):
+        accepted = FD.accepted_rows(FD.validate_feed(tables.review_lines(spark, tables_dir)))
+        versions_of(accepted).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- features (fitted on all classifier documents)
 
 def _feature_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,11 +407,15 @@ def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.accuracy(conf)
 
 
-def logistic_regression_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fixed workflow's features with a multinomial logistic regression: F1 and accuracy."""
+def _logistic_model(spark: SparkSession, tables_dir: str):
     docs = _classifier_docs(spark, tables_dir)
     path = artifact_dir(spark, "fixed_logistic", input_fingerprint(spark, tables.table_path(tables_dir, "reviews")))
-    model = W.load_or_fit(spark, path, lambda: W.fit_fixed(docs, classifier=CL.logistic_regression(0.01, 100)))
+    return W.load_or_fit(spark, path, lambda: W.fit_fixed(docs, classifier=CL.logistic_regression(0.01, 100))), docs
+
+
+def logistic_regression_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed workflow's features with a multinomial logistic regression: F1 and accuracy."""
+    model, docs = _logistic_model(spark, tables_dir)
     conf = M.confusion_counts(W.score(model, docs.where(F.col("split").isin("validation", "test"))))
     f1 = M.weighted_f1(conf).select("split", F.lit("f1").alias("metric"), F.col("f1").alias("value"))
     acc = M.accuracy(conf).select("split", F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
@@ -551,6 +568,31 @@ def retrain_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
                    os.path.join(run_dir(spark, "retrain_with_feed"), "model"))
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words of each review that did most for its category against the next best one."""
+    model, docs = _fixed_model(spark, tables_dir)
+    return explain(docs, model)
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 of the SVM, the logistic regression and their difference on the test split, with bootstrap intervals."""
+    logistic, docs = _logistic_model(spark, tables_dir)
+    svm = W.fixed_model(spark, tables_dir)
+    test = docs.where(F.col("split") == "test").select("review_id", "review_text", "category")
+    once = svm.transform(test).select(*test.columns, F.col("predicted_category").alias("svm"))
+    both = logistic.transform(once).withColumnRenamed("predicted_category", "logistic")
+    return compare_f1(both.select("review_id", "category", "svm", "logistic"), ("svm", "logistic"))
+
+
+def file_unlabelled_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed reviews without a category, filed where the fixed classifier is at least 95 % right on held-out reviews."""
+    model, docs = _fixed_model(spark, tables_dir)
+    lines = FD.validate_feed(tables.review_lines(spark, tables_dir)).where(F.col("status") == "missing_category")
+    judged = file_reviews(lines.select(*FD.DELIVERY_ORDER, *FD.FIELD_COLUMNS), docs.where(F.col("split") == "validation"), model,
+                          run_dir(spark, "file_unlabelled_reviews"))
+    return judged.select("file_name", "line_no", "predicted_category", "lead", "threshold", "filed")
+
+
 def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's feed reviews lie from the corpus in words and categories."""
     corpus, stop = _term_docs(spark, tables_dir), _stopwords(spark, tables_dir)

@@ -16,10 +16,11 @@ value shows up as a third element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.text import UNICODE_SPACE
+from termsift.operators.ordering import running_sums
 
 # (JSON key, column name, JSON type accepted)
 FEED_FIELDS = [
@@ -144,28 +145,11 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 def assign_doc_ids(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Dense ids 0..n-1 in delivery order (landed_at, file_name, line_no), for every line.
 
-    Lines are counted per file; a prefix sum over the files (in delivery
-    order) gives each file its first id; a line's id is that offset plus its
-    rank inside the file.  The prefix sum runs in two levels so no task sees
-    every file: the file table is range-partitioned by delivery order, each
-    partition sums its own files, and a running sum over the per-partition
-    totals (one row per partition) supplies each partition's starting offset.
+    The lines are numbered in ranges of that order, so many tasks share even a single huge file.
     """
-    order = ["landed_at", "file_name"]
-    files = lines.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    parts = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    ranged = files.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    offsets = local.join(F.broadcast(starts), "_part").select(
-        *order, (F.col("_start") + F.col("_local")).alias("_offset"))
-    in_file = Window.partitionBy(*order).orderBy("line_no")
-    ranked = lines.select(*order, "line_no", (F.row_number().over(in_file) - 1).alias("_rank"))
-    return (ranked.join(offsets, order)
-            .select("file_name", "line_no", (F.col("_offset") + F.col("_rank")).cast("long").alias("doc_id")))
+    numbered = running_sums(lines.select(*DELIVERY_ORDER), [F.col(c) for c in DELIVERY_ORDER], {"doc_id": F.lit(1)},
+                            partitions=partitions)
+    return numbered.select(*LINE_KEY, (F.col("doc_id") - 1).alias("doc_id"))
 
 
 def strict_fields(lines: DataFrame, name: Column, keep=()) -> DataFrame:
