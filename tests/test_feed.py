@@ -97,9 +97,9 @@ def _expected_table(tables_dir):
 
 
 def test_upsert_keeps_latest_delivery_and_is_idempotent(spark, tables_dir, tmp_path):
-    from termsift.plans.feed_pipeline import FeedStore, current_reviews, upsert_lines
+    from termsift.plans.feed_pipeline import QUARANTINE, FeedStore, current_reviews, upsert_lines
 
-    store = FeedStore(spark, str(tmp_path / "feed"), num_buckets=4)
+    store = FeedStore(spark, str(tmp_path / "feed"))
     lines = spark.read.parquet(os.path.join(tables_dir, "review_lines.parquet"))
     want = _expected_table(tables_dir)
 
@@ -109,15 +109,31 @@ def test_upsert_keeps_latest_delivery_and_is_idempotent(spark, tables_dir, tmp_p
 
     upsert_lines(store, lines)
     assert table() == want
-    upsert_lines(store, lines)
-    assert table() == want
-    assert store.table.versions() == [1, 2]
+    bad = sorted(store.read("quarantine", QUARANTINE).collect())
+    assert len(bad) == FD.validate_feed(lines).filter("status != 'ok'").count()
+    upsert_lines(store, lines.repartition(5))
+    assert table() == want and len(store.batches()) == 1
+    assert sorted(store.read("quarantine", QUARANTINE).collect()) == bad
+
+
+def test_a_later_upsert_writes_only_new_files(spark, tables_dir, tmp_path):
+    from termsift.plans.feed_pipeline import FeedStore, upsert_lines
+
+    store = FeedStore(spark, str(tmp_path / "feed"))
+    lines = spark.read.parquet(os.path.join(tables_dir, "review_lines.parquet"))
+    last = lines.agg(F.max("landed_at")).first()[0]
+    upsert_lines(store, lines.filter(F.col("landed_at") < F.lit(last)))
+    got = {(r.reviewer_id, r.product_id): (r.file_name, r.line_no, r.category, r.review_text, r.overall)
+           for r in upsert_lines(store, lines).collect()}
+    assert got == _expected_table(tables_dir) and len(store.batches()) == 2
+    second = spark.read.parquet(store.batch_dir("validated", 1))
+    assert {r.landed_at for r in second.collect()} == {last}
 
 
 def test_upsert_in_file_batches_matches_one_batch(spark, tables_dir, tmp_path):
     from termsift.plans.feed_pipeline import FeedStore, current_reviews, ingest_batch
 
-    store = FeedStore(spark, str(tmp_path / "feed"), num_buckets=4)
+    store = FeedStore(spark, str(tmp_path / "feed"))
     lines = spark.read.parquet(os.path.join(tables_dir, "review_lines.parquet"))
     files = [r.file_name for r in lines.select("file_name", "landed_at").distinct().orderBy("landed_at").collect()]
     # Deliver the files in reverse landing order, three at a time.

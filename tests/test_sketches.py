@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsift import jobs
+from termsift.operators.sketches import widespread_terms
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -49,3 +50,13 @@ def test_length_quantiles_rank_error(spark, tables_dir):
         assert r.length in xs
         assert sum(x <= r.length for x in xs) >= (r.q - 0.01) * n - 1e-9
         assert sum(x < r.length for x in xs) <= (r.q + 0.01) * n + 1e-9
+
+
+def test_a_full_summary_still_keeps_its_bounds(spark):
+    # Made-up reviews for the test: thousands of rare words, far more than the summary tracks, and a few common ones.
+    rows = [(i, "Toys", " ".join([f"rare{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}"]
+                                 + [w for w, step in (("kite", 2), ("doll", 4), ("yoyo", 12)) if i % step == 0])) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "review_id long, category string, review_text string").repartition(9)
+    got = {r.term: r.est_docs for r in widespread_terms(docs, spark.createDataFrame([("the",)], "word string"), 0.2, 0.1).collect()}
+    assert set(got) == {"kite", "doll"}
+    assert 3000 <= got["kite"] <= 3600 and 1500 <= got["doll"] <= 2100
