@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termsift.llm import language, mixing, passage_quality, toxicity, vector_search
+from termsift.llm.samples import bounded_sample
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +140,11 @@ def test_nearest_vectors_against_all_distances(spark):
         hits += len(set(mine.vec_id) & set(np.argsort(gap)[:10].tolist()))
     assert set(got.query_id) == set(range(0, 1500, 100)) and hits >= 0.9 * 150
     assert vector_search.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_sampling_in_shares_takes_the_lowest_hashes_of_each_value(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
+                                    F.when(F.col("id") % 50 == 0, "b").otherwise("a").alias("lang"))
+    got = {r.doc_id for r in bounded_sample(docs, docs.select("doc_id", "lang"), 100, F.col("lang")).collect()}
+    ranked = docs.select("doc_id", "lang", F.xxhash64("doc_id", F.lit(7)).alias("hash")).orderBy("hash").collect()
+    assert got == {r.doc_id for lang in "ab" for r in [x for x in ranked if x.lang == lang][:100]} and len(got) == 160
