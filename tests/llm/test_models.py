@@ -142,6 +142,17 @@ def test_nearest_vectors_against_all_distances(spark):
     assert vector_search.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_nearest_vectors_are_exact_among_vectors_of_uneven_density(spark):
+    # Most vectors lie in tight groups and teach the index a small radius; the queries lie far apart from one another.
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(100, 32)), 30, axis=0) + rng.normal(size=(3000, 32)) * 0.01
+    x[::10] = rng.normal(size=(300, 32))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.nearest(vectors, vectors.filter("vec_id % 100 = 0")).collect()}
+    gaps = {q: ((x - x[q]) ** 2).sum(1) for q in range(0, 3000, 100)}
+    assert got == {(q, k): at for q, gap in gaps.items() for k, at in enumerate(np.argsort(gap)[1:11].tolist(), 1)}
+
+
 def test_sampling_in_shares_takes_the_lowest_hashes_of_each_value(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"),
                                     F.when(F.col("id") % 50 == 0, "b").otherwise("a").alias("lang"))
