@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.text import tokenize
+from termsift.session import checkpoint_root
 
 
-def _pairs(text_col: str) -> Column:
-    """Every pair of neighbouring tokens once per occurrence, and once more as a document that holds it."""
-    tokens = tokenize(text_col, "terms")
-    n = F.greatest(F.size(tokens) - 1, F.lit(0))
-    pairs = F.arrays_zip(F.slice(tokens, 1, n).alias("x"), F.slice(tokens, 2, n).alias("y"))
+def _pairs(docs: DataFrame, class_col: str, text_col: str) -> DataFrame:
+    """``(class, phrase, new)``: every pair of neighbouring tokens, ``new`` being 1 once per document that holds it.
 
-    def counted(found: Column, a: int, docs: int) -> Column:
-        return F.transform(found, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"), F.lit(a).alias("a"), F.lit(docs).alias("docs")))
-
-    return F.concat(counted(pairs, 1, 0), counted(F.array_distinct(pairs), 0, 1))
+    A token never contains a space, so a pair is told by its text.  Sorting a document's pairs brings equal ones together.
+    """
+    tokens = docs.select(class_col, tokenize(text_col, "terms").alias("_tokens"))
+    n = F.greatest(F.size("_tokens") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("_tokens", 1, n), F.slice("_tokens", 2, n), lambda x, y: F.concat_ws(" ", x, y))
+    ordered = tokens.select(class_col, F.array_sort(pairs).alias("_pairs"))
+    return ordered.select(class_col, F.inline(F.transform("_pairs", lambda p, i: F.struct(
+        p.alias("phrase"), F.when(F.get("_pairs", i - 1).eqNullSafe(p), 0).otherwise(1).alias("new")))))
 
 
 def phrases(docs: DataFrame, stopwords: DataFrame, k: int = 75, min_docs: int = 5, class_col: str = "category",
@@ -27,8 +29,11 @@ def phrases(docs: DataFrame, stopwords: DataFrame, k: int = 75, min_docs: int =
     A phrase occurs more often than its words' positions in pairs suggest, in at least ``min_docs`` documents of the
     class, and holds no stop word.  Scores are rounded to six decimals; equal ones rank in code-point order.
     """
-    counts = (docs.select(class_col, F.inline(_pairs(text_col))).groupBy(class_col, "x", "y")
-              .agg(F.sum("a").alias("a"), F.sum("docs").alias("docs")))
+    checkpoint_root(docs.sparkSession)
+    # Four sums are taken of the counts; the texts are read and split only once for them.
+    counts = (_pairs(docs, class_col, text_col).groupBy(class_col, "phrase").agg(F.count("*").alias("a"), F.sum("new").alias("docs"))
+              .select(class_col, F.substring_index("phrase", " ", 1).alias("x"), F.substring_index("phrase", " ", -1).alias("y"), "a", "docs")
+              .checkpoint())
     first = counts.groupBy(class_col, "x").agg(F.sum("a").alias("r"))
     second = counts.groupBy(class_col, "y").agg(F.sum("a").alias("c"))
     totals = counts.groupBy(class_col).agg(F.sum("a").alias("n"))

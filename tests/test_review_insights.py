@@ -9,6 +9,7 @@ import pytest
 
 from termsift import jobs
 from termsift.operators.drift import divergence
+from termsift.operators.phrases import _pairs
 from termsift.plans.term_workflow import terms_from_files
 from termsift.sources import tables
 
@@ -129,3 +130,9 @@ def test_phrases(spark, data_dir, folder):
         want |= {(category, k, phrase, a) for k, (_, phrase, a) in enumerate(sorted(scored)[:75], 1)}
     got = jobs.review_phrases(spark, path).collect()
     assert {(r.category, r.rank, r.phrase, r.n_occurrences) for r in got} == want
+
+
+def test_a_pair_of_words_is_one_row_per_occurrence(spark):
+    docs = spark.createDataFrame([("Toys", "red kite red kite red"), ("Toys", "kite"), ("Toys", None)], "category string, review_text string")
+    got = _pairs(docs, "category", "review_text").collect()
+    assert sorted((r.phrase, r.new) for r in got) == [("kite red", 0), ("kite red", 1), ("red kite", 0), ("red kite", 1)]
