@@ -26,30 +26,25 @@ def tokenize_reviews(reviews: DataFrame, preset: str = "terms") -> DataFrame:
 def remove_stopwords(reviews: DataFrame, stopwords: DataFrame, preset: str = "terms") -> DataFrame:
     """``(review_id, tokens)`` without stop words, order and repeats of the rest kept.
 
-    Tokens are exploded with their positions, stop words are flagged through
-    a left join (so a review of stop words only keeps
-    its row, with an empty list), and the survivors are gathered back in
-    position order.  The regrouping reuses the partitioning by review id that
-    the de-duplication already made, so there is a single shuffle.
+    The words (a curated list) go to the tasks as a set, so each review is filtered where it is and the only shuffle is
+    that of the de-duplication.
     """
-    docs = distinct_reviews(reviews)
-    exploded = docs.select("review_id", F.posexplode_outer(raw_tokens("review_text", preset)).alias("pos", "token"))
-    exploded = exploded.withColumn("token", F.when(keep_token("token", preset), F.col("token")))
-    flags = stopwords.select(F.col("word").alias("token"), F.lit(True).alias("_stop"))
-    flagged = exploded.join(flags, "token", "left")
-    keep = F.col("token").isNotNull() & F.col("_stop").isNull()
-    gathered = flagged.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.when(keep, F.struct("pos", "token")))).alias("s"))
-    return gathered.select("review_id", F.transform("s", lambda x: x["token"]).alias("tokens"))
+    words = [r.word for r in stopwords.select("word").distinct().collect()]
+    return _without(tokenize_reviews(reviews, preset), words, "tokens", case_sensitive=True)
+
+
+def _without(token_lists: DataFrame, words: list[str], tokens_col: str, case_sensitive: bool) -> DataFrame:
+    from pyspark.ml.feature import StopWordsRemover
+
+    remover = StopWordsRemover(inputCol=tokens_col, outputCol="_kept", caseSensitive=case_sensitive, stopWords=words)
+    return remover.transform(token_lists).drop(tokens_col).withColumnRenamed("_kept", tokens_col)
 
 
 def remove_default_stopwords(token_lists: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Drop Spark's bundled English stop words, ignoring case; order and repeats kept."""
     from pyspark.ml.feature import StopWordsRemover
 
-    remover = StopWordsRemover(inputCol=tokens_col, outputCol="_kept", caseSensitive=False,
-                               stopWords=StopWordsRemover.loadDefaultStopWords("english"))
-    return remover.transform(token_lists).drop(tokens_col).withColumnRenamed("_kept", tokens_col)
+    return _without(token_lists, StopWordsRemover.loadDefaultStopWords("english"), tokens_col, case_sensitive=False)
 
 
 def document_terms(token_lists: DataFrame) -> DataFrame:
