@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.text import keep_token, raw_tokens
+from termsift.functions.text import keep_token, raw_tokens, tokenize
 
 VOCAB_SIZE = 5000
 MIN_DF = 5
@@ -76,13 +76,20 @@ def idf_weights(vocab: DataFrame, docs: DataFrame) -> DataFrame:
 def term_count_rows(docs: DataFrame, vocab: DataFrame, preset: str, id_col: str = "review_id") -> DataFrame:
     """``(review_id, term_index, count)`` for each distinct review and vocabulary term it uses.
 
-    The vocabulary excludes stop words by construction, so joining to it
-    (a broadcast of at most ``vocab_size`` rows) also drops them.
+    Each review is counted by itself, against the vocabulary (at most ``vocab_size`` terms) that every task holds.  So
+    memory doesn't grow with the number of reviews.  The vocabulary excludes stop words, so they drop out too.
     """
+    from pyspark.ml.feature import CountVectorizerModel
+
+    terms = {r.term: r.term_index for r in vocab.select("term", "term_index").collect()}
     one_per_id = docs.select(id_col, "review_text").dropDuplicates([id_col])
-    toks = one_per_id.select(id_col, F.explode(raw_tokens("review_text", preset)).alias("term"))
-    known = toks.where(keep_token("term", preset)).join(F.broadcast(vocab.select("term_index", "term")), "term")
-    return known.groupBy(id_col, "term_index").agg(F.count(F.lit(1)).alias("count"))
+    if not terms:
+        return one_per_id.where(F.lit(False)).select(id_col, F.lit(0).alias("term_index"), F.lit(0).cast("long").alias("count"))
+    counter = CountVectorizerModel.from_vocabulary(sorted(terms, key=terms.get), inputCol="tokens", outputCol="counts")
+    counted = counter.transform(one_per_id.select(id_col, tokenize("review_text", preset).alias("tokens")))
+    found = F.unwrap_udt("counts")
+    return (counted.select(id_col, F.inline(F.arrays_zip(found["indices"], found["values"])).alias("term_index", "count"))
+            .select(id_col, "term_index", F.col("count").cast("long").alias("count")))
 
 
 def tfidf_rows(counts: DataFrame, idf: DataFrame) -> DataFrame:
