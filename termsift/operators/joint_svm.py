@@ -19,11 +19,13 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 MEMORY = 10
-BLOCK_ROWS = 512
-TASK_BLOCKS = 4, 1024  # a task has at least and at most about so many
+BLOCK_ROWS = 2048
+TASK_BLOCKS = 1, 256  # a task has at least and at most about so many
+PIECE = 64  # entries of a row or column that are summed in one piece
 LOOK_BACK = 20  # a fit ends when the objective has hardly fallen over so many steps
 TRIES = 20  # lengths that a line search tries
 
+
 def blocks(matrix: DataFrame) -> RDD:
     """Rows ``(label, features)`` as sparse blocks, see ``_packed``.
 
@@ -54,30 +56,61 @@ def blocks(matrix: DataFrame) -> RDD:
 
 
 def _packed(rows: list) -> tuple:
-    """``(labels, columns, values, first value of each row, order by column, first of each column in that order)``.
+    """``(labels, entries by row, columns that occur, entries by column)``, both kinds of entries as ``_runs``.
 
-    Every row ends with a 1 for the intercept, in column -1.
+    Every row ends with a 1 for the intercept, in the column after the last feature.
     """
     vectors = [r.features for r in rows]
-    columns = np.concatenate([np.append(v.indices if hasattr(v, "indices") else np.arange(len(v)), -1) for v in vectors]).astype(np.int32)
+    columns = np.concatenate([np.append(v.indices if hasattr(v, "indices") else np.arange(v.size), v.size) for v in vectors])
     values = np.concatenate([np.append(v.values, 1.0) for v in vectors])
-    ends = np.cumsum([len(v.values) + 1 for v in vectors])
-    order = np.argsort(columns, kind="stable").astype(np.int32)
-    firsts = np.flatnonzero(np.diff(columns[order], prepend=-2))
-    return np.array([r.label for r in rows], np.int32), columns, values, np.append(0, ends[:-1]), order, firsts
+    sizes = np.array([len(v.values) + 1 for v in vectors])
+    order = np.argsort(columns, kind="stable")
+    found, firsts = np.unique(columns[order], return_index=True)
+    row = np.repeat(np.arange(len(rows)), sizes)
+    return (np.array([r.label for r in rows], np.int32), _runs(columns, values, np.cumsum(sizes) - sizes),
+            found, _runs(row[order], values[order], firsts))
+
+
+def _runs(source: np.ndarray, values: np.ndarray, firsts: np.ndarray) -> tuple:
+    """Runs of entries, the first of each at ``firsts``, laid out so that ``_run_sums`` needs few and long operations.
+
+    Runs are cut into pieces of at most ``PIECE`` entries, longest first.  A layer holds the n-th entry of every piece
+    that has one.  Returns ``(layers, where each piece is, first piece of each run)``.
+    """
+    sizes = np.diff(firsts, append=len(source))
+    pieces = -(-sizes // PIECE)
+    first_piece = np.cumsum(pieces) - pieces
+    within = (np.arange(pieces.sum()) - np.repeat(first_piece, pieces)) * PIECE
+    starts, lengths = np.repeat(firsts, pieces) + within, np.minimum(PIECE, np.repeat(sizes, pieces) - within)
+    longest = np.argsort(-lengths, kind="stable")
+    layers = []
+    for n in range(lengths.max()):
+        at = starts[longest[:np.count_nonzero(lengths > n)]] + n
+        layers.append((source[at].astype(np.int32), values[at]))
+    return layers, np.argsort(longest), first_piece
+
+
+def _run_sums(runs: tuple, table: np.ndarray) -> np.ndarray:
+    """``[run, model]``: the sum of each entry's value times its source's row of ``table``."""
+    layers, place, first_piece = runs
+    total = np.zeros((len(place), table.shape[1]))
+    space = np.empty_like(total)
+    for source, values in layers:
+        part = space[:len(source)]
+        np.take(table, source, axis=0, out=part, mode="clip")  # other modes copy once more
+        part *= values[:, None]
+        total[:len(source)] += part
+    return np.add.reduceat(total[place], first_piece)
 
 
 def _margins(block: tuple, weights: np.ndarray) -> np.ndarray:
     """``[row, model]`` for ``weights[column, model]``."""
-    _, columns, values, starts, _, _ = block
-    return np.add.reduceat(weights[columns] * values[:, None], starts)
+    return _run_sums(block[1], weights)
 
 
 def _add_by_column(block: tuple, shares: np.ndarray, out: np.ndarray) -> None:
     """Add each row's ``shares[row, model]`` times its values to ``out[column, model]``."""
-    _, columns, values, starts, order, firsts = block
-    row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(columns)))[order]
-    out[columns[order[firsts]]] += np.add.reduceat(shares[row] * values[order, None], firsts)
+    out[block[2]] += _run_sums(block[3], shares)
 
 
 def _sums(data: RDD, add, *shapes: tuple) -> list[np.ndarray]:
@@ -106,7 +139,7 @@ class JointModels:
 
         def count(block: tuple, out: np.ndarray) -> None:
             for s, w in enumerate(shared.value):
-                np.add.at(out[s], (block[0], _margins(block, w.T).argmax(1)), 1)
+                np.add.at(out[s], (block[0], _margins(block, np.ascontiguousarray(w.T)).argmax(1)), 1)
 
         return _sums(data, count, (settings, categories + 1, categories))[0].astype(np.int64)
 
@@ -122,8 +155,9 @@ def fit_joint(data: RDD, width: int, categories: int, settings: list[tuple[float
     models = len(last)
 
     def moments(block: tuple, total: np.ndarray, squares: np.ndarray) -> None:
-        for power, out in ((1, total), (2, squares)):
-            out += np.bincount(block[1] % (width + 1), block[2] ** power, width + 1)
+        for columns, values in block[1][0]:
+            total += np.bincount(columns, values, width + 1)
+            squares += np.bincount(columns, values ** 2, width + 1)
 
     total, squares = _sums(data, moments, (width + 1,), (width + 1,))
     n = total[-1]

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from termsift.operators import classify as CL
@@ -117,3 +119,17 @@ def test_solver_passes_take_no_more_tasks_than_run_at_once(spark):
     assert data.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert data.map(lambda block: len(block[0])).sum() == 40_000
     data.unpersist()
+
+
+def test_sums_over_long_and_short_runs_equal_the_dense_products():
+    rng = np.random.default_rng(3)
+    dense = rng.normal(size=(300, 90)) * (rng.random((300, 90)) < 0.3)
+    dense[:, 5], dense[7] = 0, 1  # an absent column, and a row longer than a piece
+    rows = [Row(label=float(i % 3), features=Vectors.sparse(90, [(j, v) for j, v in enumerate(r) if v])) for i, r in enumerate(dense)]
+    block = JS._packed(rows)
+    full = np.column_stack([dense, np.ones(300)])
+    weights, shares, out = rng.normal(size=(91, 4)), rng.normal(size=(300, 4)), np.zeros((91, 4))
+    JS._add_by_column(block, shares, out)
+    assert np.allclose(JS._margins(block, weights), full @ weights)
+    assert np.allclose(out, full.T @ shares)
+    assert len(block[3][0]) <= JS.PIECE  # few operations, however often a column occurs
