@@ -30,26 +30,17 @@ def label_index(docs: DataFrame, class_col: str = "category") -> DataFrame:
     return counts.select(class_col, "n", (F.row_number().over(w) - 1).cast("double").alias("label"))
 
 
-def token_occurrences(docs: DataFrame, preset: str, stopwords: DataFrame | None = None,
-                      stopword_list: list[str] | None = None, text_col: str = "review_text") -> DataFrame:
-    """``(term, tf, df)`` rows, one per token occurrence (tf=1) and per distinct token of a row (df=1).
+def token_counts(docs: DataFrame, preset: str, text_col: str = "review_text") -> DataFrame:
+    """``(term, tf, df)``: each token's occurrences and the rows that contain it.
 
-    Summing them per term gives total occurrences and document frequency in
-    one aggregation.  Stop words leave through an
-    anti-join, or through a fixed list compared without regard to case.
+    Every row lists its distinct tokens and then all of them, so one aggregation counts both.  Too short tokens leave
+    after it, when each is a single row.
     """
-    toks = F.filter(raw_tokens(text_col, preset), lambda t: keep_token(t, preset))
-    one = F.lit(1).cast("long")
-    zero = F.lit(0).cast("long")
-    tagged = F.concat(
-        F.transform(toks, lambda t: F.struct(t.alias("term"), one.alias("tf"), zero.alias("df"))),
-        F.transform(F.array_distinct(toks), lambda t: F.struct(t.alias("term"), zero.alias("tf"), one.alias("df"))))
-    occ = docs.select(F.inline(tagged))
-    if stopwords is not None:
-        occ = occ.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")
-    if stopword_list is not None:
-        occ = occ.where(~F.lower(F.col("term")).isin(sorted({w.lower() for w in stopword_list})))
-    return occ
+    words = docs.select(raw_tokens(text_col, preset).alias("words")).select("words", F.array_distinct("words").alias("once"))
+    listed = words.select(F.size("once").alias("n_once"), F.posexplode(F.concat("once", "words")).alias("at", "term"))
+    counts = listed.groupBy("term").agg(F.count_if(F.col("at") >= F.col("n_once")).alias("tf"),
+                                        F.count_if(F.col("at") < F.col("n_once")).alias("df"))
+    return counts.where(keep_token("term", preset))
 
 
 def vocabulary(docs: DataFrame, preset: str, stopwords: DataFrame | None = None,
@@ -57,12 +48,16 @@ def vocabulary(docs: DataFrame, preset: str, stopwords: DataFrame | None = None,
                min_df: int = MIN_DF) -> DataFrame:
     """``(term_index, term, tf, df)``: the ``vocab_size`` most frequent terms with ``df >= min_df``.
 
+    Stop words leave through an anti-join, or through a fixed list compared without regard to case.
     ``orderBy().limit()`` is a distributed top-n, so only ``vocab_size`` rows
     per partition meet in the final task.
     """
-    counts = (token_occurrences(docs, preset, stopwords, stopword_list)
-              .groupBy("term").agg(F.sum("tf").alias("tf"), F.sum("df").alias("df")))
-    kept = counts.where(F.col("df") >= min_df).orderBy(F.desc("tf"), F.asc("term")).limit(vocab_size)
+    counts = token_counts(docs, preset).where(F.col("df") >= min_df)
+    if stopwords is not None:
+        counts = counts.join(stopwords.select(F.col("word").alias("term")), "term", "left_anti")
+    if stopword_list is not None:
+        counts = counts.where(~F.lower(F.col("term")).isin(sorted({w.lower() for w in stopword_list})))
+    kept = counts.orderBy(F.desc("tf"), F.asc("term")).limit(vocab_size)
     w = Window.orderBy(F.desc("tf"), F.asc("term"))
     return kept.select((F.row_number().over(w) - 1).cast("int").alias("term_index"), "term", "tf", "df")
 
