@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termsift.functions.text import PRESETS, keep_token, raw_tokens, tokenize
 from termsift.operators import terms as T
+from termsift.operators.tokens import distinct_reviews
 
 
 def review_token_stats(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -76,8 +77,7 @@ def tfidf_top_terms(docs: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFr
     """
     n = docs.agg(F.count(F.lit(1))).scalar()
     n_t = T.term_totals(T.pair_counts(T.term_postings(docs, stopwords)))
-    one = docs.select("review_id", "review_text").dropDuplicates(["review_id"])
-    toks = one.select("review_id", F.explode(raw_tokens("review_text", "terms")).alias("term"))
+    toks = distinct_reviews(docs).select("review_id", F.explode(raw_tokens("review_text", "terms")).alias("term"))
     toks = toks.where(keep_token("term", "terms")).join(stopwords.select(F.col("word").alias("term")),
                       "term", "left_anti")
     tf = toks.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))

@@ -6,11 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termsift.functions.text import keep_token, raw_tokens, tokenize
+from termsift.session import checkpoint_root
 
 
-def distinct_reviews(reviews: DataFrame, cols=("review_id", "review_text")) -> DataFrame:
-    """One row per review id; rows that share an id are copies of each other."""
-    return reviews.select(*cols).dropDuplicates(["review_id"])
+MOST_REPEATED = 1_000_000  # ids that every task may hold
+
+
+def distinct_reviews(reviews: DataFrame, cols=("review_id", "review_text"), most_repeated: int = MOST_REPEATED) -> DataFrame:
+    """One row per review id; rows that share an id are copies of each other.
+
+    Only the ids are counted over all rows.  Texts are shuffled and sorted just for ids that come more than once, unless
+    there are over ``most_repeated`` of those.
+    """
+    checkpoint_root(reviews.sparkSession)
+    rows = reviews.select(*cols)
+    repeated = rows.groupBy(F.col("review_id").alias("_id")).count().filter("count > 1").select("_id").checkpoint()
+    if repeated.count() > most_repeated:
+        return rows.dropDuplicates(["review_id"])
+    known = F.col("review_id").eqNullSafe(F.col("_id"))
+    copies = rows.join(F.broadcast(repeated), known, "left_semi").dropDuplicates(["review_id"])
+    return rows.join(F.broadcast(repeated), known, "left_anti").union(copies)
 
 
 def drop_short(tokens, min_len: int = 2):

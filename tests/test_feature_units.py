@@ -103,3 +103,18 @@ def test_reviews_are_filtered_and_counted_without_regrouping_their_words(spark):
     assert FE.term_count_rows(docs, vocab.limit(0), "delimited").count() == 0
     for rows in (kept, counts):  # the only grouping is that of repeated reviews
         assert _plan(rows).count("Aggregate") == 1
+
+
+def test_only_repeated_reviews_are_shuffled_with_their_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c"), (2, "c"), (None, "d"), (None, "d"), (3, None)], "review_id long, review_text string")
+    expected = {(1, "a b"), (2, "c"), (None, "d"), (3, None)}
+    for most in (0, 10):
+        rows = [tuple(r) for r in TK.distinct_reviews(docs, most_repeated=most).collect()]
+        assert len(rows) == 4 and set(rows) == expected
+    assert "LeftAnti" in TK.distinct_reviews(docs)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_vocabulary_counts_occurrences_and_rows(spark):
+    docs = spark.createDataFrame([("b A a",), ("a the",), (None,), ("",), ("The b",)], "review_text string")
+    found = FE.vocabulary(docs, "words", stopword_list=["THE"], min_df=1)
+    assert [tuple(r) for r in found.orderBy("term_index").collect()] == [(0, "a", 3, 2), (1, "b", 2, 2)]
